@@ -99,17 +99,28 @@ def load_fact(wh: Warehouse, silver: DataFrame, customers: DataFrame, products:
               reports: dict | None = None) -> DataFrame:
     """One gated load of the orders fact: create on first load, else merge on order_id.
 
-    Rule counts and unresolved-key counts go into ``reports`` before anything
-    is written; a gate failure raises :class:`GateError` with nothing written.
+    Only files missing from the load log are loaded. Rule counts and
+    unresolved-key counts go into ``reports`` before anything is written; a
+    gate failure raises :class:`GateError` with nothing written or logged, so
+    a rerun retries the same files.
     """
     reports = reports if reports is not None else {}
+    loads = f"{name}_loads"
+    if wh.appended_exists(loads):
+        silver = silver.join(wh.read_appended(loads).select("src_file"), "src_file", "left_anti")
     reports["rules"] = [r.asDict() for r in rule_counts(silver, order_rules()).collect()]
     reports["load"] = load_report(silver, customers, products)
     fk_gate(reports["load"]["ratio"], GATE_LIMIT)
+    if reports["load"]["input_rows"] == 0 and wh.exists(name):
+        return wh.read(name)
     rows = fact_rows(valid_orders(silver), customers, products)
     if wh.exists(name):
-        return wh.write(upsert(wh.read(name), rows, ["order_id"], check=False), name, operation="MERGE")
-    return wh.write(rows, name, operation="WRITE")
+        state = wh.write(upsert(wh.read(name), rows, ["order_id"], check=False), name, operation="MERGE")
+    else:
+        state = wh.write(rows, name, operation="WRITE")
+    files = silver.groupBy("src_file").agg(F.max("landed_at").alias("landed_at"))
+    wh.append(files.withColumn("loaded_at", F.current_timestamp()), loads)
+    return state
 
 
 def file_gates(silver: DataFrame, customers: DataFrame, products: DataFrame, limit: float = GATE_LIMIT) -> DataFrame:

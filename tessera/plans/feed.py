@@ -70,7 +70,7 @@ def latest_sales(df: DataFrame) -> DataFrame:
 
 
 def load_sales(wh: Warehouse, feed: DataFrame, at=None, max_dates: int | None = None,
-               silver: str = "silver.sales", bronze: str = "bronze.sales_extract") -> DataFrame:
+               silver: str = "silver.sales", bronze: str = "bronze.sales_extract", stats: dict | None = None) -> DataFrame:
     """One run of the silver sales load; returns the silver table.
 
     The mark is read from silver (the first load takes everything); bronze is
@@ -85,7 +85,10 @@ def load_sales(wh: Warehouse, feed: DataFrame, at=None, max_dates: int | None =
         if dates:
             extract = extract.where(F.col("order_date") <= F.lit(dates[-1]))
     staged = wh.write(extract.select(*FEED_COLUMNS), bronze, operation="CREATE OR REPLACE TABLE AS SELECT")
-    if not staged.limit(1).collect():
+    empty = not staged.limit(1).collect()
+    if stats is not None:
+        stats["mark"], stats["empty"] = mark, empty
+    if empty:
         return wh.read(silver) if exists else wh.write(enrich_sales(staged, at), silver)
     if at is None:
         at = dt.datetime.now(dt.timezone.utc)
@@ -101,29 +104,53 @@ def catch_up(wh: Warehouse, feed: DataFrame) -> DataFrame:
     return load_sales(wh, feed)
 
 
-def build_star(silver: DataFrame) -> dict[str, DataFrame]:
-    """The five star dimensions and the sales fact of one build (C9-C14).
+def star_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
+    """The four distinct-value dimensions: every column numbered in order, NULL first."""
+    return {
+        table: assign_keys(silver.select(*cols).distinct(), cols, key).select(*cols, key)
+        for table, (key, cols) in STAR_DIMENSIONS.items()
+    }
+
+
+def numbered_sales(silver: DataFrame) -> DataFrame:
+    """Silver rows with ``DimSalesKey`` numbered by order id."""
+    return assign_keys(silver, ["order_id"], "DimSalesKey")
+
 
-    Distinct-value dimensions number rows by every column, NULL first. The
-    sales dimension numbers silver rows by order id, and the fact takes that
-    key from the same numbered rows instead of joining back on order id.
+def star_fact(numbered: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Five surrogate keys, quantity and unit price per silver row (J4).
+
+    The sales key comes with the numbered rows, so the only joins are the four
+    small dimensions; a natural key with two dimension rows yields two fact rows.
     """
-    star = {}
-    for table, (key, cols) in STAR_DIMENSIONS.items():
-        star[table] = assign_keys(silver.select(*cols).distinct(), cols, key).select(*cols, key)
-    numbered = assign_keys(silver, ["order_id"], "DimSalesKey")
-    star["dim_sales"] = numbered.select("DimSalesKey", *SALES_DIM_COLUMNS)
-    fact = numbered.select(*[c for c in silver.columns], "DimSalesKey")
+    fact = numbered
     for table, (key, cols) in STAR_DIMENSIONS.items():
-        dim = star[table].select(F.col(cols[0]).alias("_on"), key)
+        dim = dims[table].select(F.col(cols[0]).alias("_on"), key)
         fact = fact.join(dim, fact[cols[0]] == dim["_on"], "left").drop("_on")
-    star["fact_sales"] = fact.select(*FACT_KEYS, "quantity", "unit_price")
+    return fact.select(*FACT_KEYS, "quantity", "unit_price")
+
+
+def build_star(silver: DataFrame) -> dict[str, DataFrame]:
+    """The five star dimensions and the sales fact of one build (C9-C14), unwritten."""
+    star = star_dimensions(silver)
+    numbered = numbered_sales(silver)
+    star["dim_sales"] = numbered.select("DimSalesKey", *SALES_DIM_COLUMNS)
+    star["fact_sales"] = star_fact(numbered, star)
     return star
 
 
 def write_star(wh: Warehouse, silver: DataFrame) -> dict[str, DataFrame]:
-    """Rebuild and replace every star table together; returns them as stored."""
-    return {name: wh.write(df, f"gold.{name}", operation="CREATE OR REPLACE TABLE AS SELECT") for name, df in build_star(silver).items()}
+    """Rebuild and replace every star table together; returns them as stored.
+
+    Dimensions are written first and the fact joins the stored ones, so no
+    numbering is computed twice for the fact.
+    """
+    op = "CREATE OR REPLACE TABLE AS SELECT"
+    star = {name: wh.write(df, f"gold.{name}", operation=op) for name, df in star_dimensions(silver).items()}
+    numbered = numbered_sales(silver)
+    star["dim_sales"] = wh.write(numbered.select("DimSalesKey", *SALES_DIM_COLUMNS), "gold.dim_sales", operation=op)
+    star["fact_sales"] = wh.write(star_fact(numbered, star), "gold.fact_sales", operation=op)
+    return star
 
 
 def sales_by_country_payment(silver: DataFrame) -> DataFrame:
@@ -277,11 +304,17 @@ def corrections_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_flow(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole feed flow: seed, catch-up, an idle load, star rebuilds, the sales report."""
+    """The whole feed flow: seed, catch-up, an idle load, star rebuilds, the sales report.
+
+    The star is rebuilt after every load that extracted rows; an idle load
+    changes neither silver nor the mark, so its rebuild would change nothing.
+    """
     configure(spark)
     wh = Warehouse.fresh(spark, "feed-flow")
     feed = read_feed(spark, source_dir)
     for max_dates in (1, None, None):
-        silver = load_sales(wh, feed, max_dates=max_dates)
-        write_star(wh, silver)
+        stats: dict = {}
+        silver = load_sales(wh, feed, max_dates=max_dates, stats=stats)
+        if not stats["empty"]:
+            write_star(wh, silver)
     return sales_by_country_payment(wh.read("silver.sales"))

@@ -171,3 +171,16 @@ def sheet_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def sheet_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files, bytes and rows of the written final sheet table."""
     return table_detail(sheet_final(spark, source_dir))
+
+
+def sheet_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The spreadsheet flow end to end: base load, updates, merge, history and every version readable.
+
+    Each version is read back once and checked to exist; the final table is
+    written and returned.
+    """
+    wh, table = _sheet_run(spark, source_dir, "sheet-flow")
+    wh.write(table.history(), "sheet.history")
+    for version in range(table.last_version):
+        table.as_of(version).schema
+    return wh.write(table.as_of(table.last_version), "sheet.table", operation="MERGE")

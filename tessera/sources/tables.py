@@ -59,7 +59,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._known: dict[str, list[tuple[int, str]]] | None = None
+        self._known: dict[str, list[tuple[int, str, str]]] | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -87,21 +87,25 @@ class Warehouse:
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
 
-    def _versions(self) -> dict[str, list[tuple[int, str]]]:
+    def _versions(self) -> dict[str, list[tuple[int, str, str]]]:
         """Committed (version, path) pairs per table, read from the log once per
         warehouse object; this object's own commits keep it current."""
         if self._known is None:
-            known: dict[str, list[tuple[int, str]]] = {}
-            for r in self.commits().select("table", "version", "path").collect():
-                known.setdefault(r["table"], []).append((r["version"], r["path"]))
+            known: dict[str, list[tuple[int, str, str]]] = {}
+            for r in self.commits().select("table", "version", "path", "operation").collect():
+                known.setdefault(r["table"], []).append((r["version"], r["path"], r["operation"]))
             self._known = {k: sorted(v) for k, v in known.items()}
         return self._known
 
     def _latest(self, name: str, version: int | None = None):
         found = self._versions().get(name, [])
         if version is not None:
-            found = [p for p in found if p[0] == version]
-        return [{"version": v, "path": p} for v, p in found[-1:]]
+            found = [f for f in found if f[0] == version]
+        return [{"version": v, "path": p} for v, p, _ in found[-1:]]
+
+    def operations(self, name: str) -> list[str]:
+        """Operations committed to ``name``, oldest first."""
+        return [op for _, _, op in self._versions().get(name, [])]
 
     def current_version(self, name: str) -> int | None:
         rows = self._latest(name)
@@ -134,7 +138,7 @@ class Warehouse:
             [(name, version, operation, path, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._versions().setdefault(name, []).append((version, path))
+        self._versions().setdefault(name, []).append((version, path, operation))
         return self.spark.read.parquet(path)
 
     def create_if_absent(self, df: DataFrame, name: str) -> DataFrame:
