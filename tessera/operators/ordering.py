@@ -38,21 +38,20 @@ def number_rows(df: DataFrame, order_by: list[Column], name: str, start=0, parti
                 unique: bool = False) -> DataFrame:
     """Add ``name`` = start + 1-based position of each row in ``order_by`` order.
 
-    With ``unique`` the caller promises that no two rows share a sort key.
-    Positions are then a pure function of the data, so the plan runs as one
-    query: the range shuffle is shared by the size count and the numbering,
-    and a recomputed partition after a lost executor gets the same numbers.
-    Otherwise a per-row tiebreaker makes every key distinct, so even a group
-    of identical rows holding a third of the data spreads over ranges, and the
-    partitioned rows are checkpointed to pin the tiebreaker for both reads;
-    tied rows are numbered in an arbitrary but fixed order.
-    ``start`` may be an int or a Column expression.
+    The range-partitioned rows are checkpointed to the shared checkpoint
+    folder before they are counted: a second read of an uncheckpointed plan
+    could sample different range boundaries, and a reliable checkpoint also
+    survives lost executors. With ``unique`` the caller promises that no two
+    rows share a sort key; otherwise a per-row tiebreaker makes every key
+    distinct, so even a group of identical rows holding a third of the data
+    spreads over ranges, and tied rows are numbered in an arbitrary but fixed
+    order. ``start`` may be an int or a Column expression.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = list(order_by)
     if not unique:
-        checkpoint_root(spark)
         df = df.withColumn(_TIE, F.monotonically_increasing_id())
         order = order + [F.col(_TIE).asc()]
     ranged = (
@@ -60,9 +59,8 @@ def number_rows(df: DataFrame, order_by: list[Column], name: str, start=0, parti
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_ID, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
-    if not unique:
-        ranged = ranged.checkpoint(eager=True)
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFF))

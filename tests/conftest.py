@@ -47,11 +47,11 @@ def sf01() -> str:
     return data_dir("sf0.01")
 
 
-def _norm(v):
+def _norm(v, digits=6):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else round(v, digits)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, dt.datetime):
@@ -61,8 +61,8 @@ def _norm(v):
     return v
 
 
-def normalized(rows) -> list:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+def normalized(rows, digits: int = 6) -> list:
+    return sorted((tuple(_norm(x, digits) for x in r) for r in rows), key=repr)
 
 
 def duck_rows(source_dir: str, query: str):
@@ -73,10 +73,13 @@ def duck_rows(source_dir: str, query: str):
     return con.execute(query).fetchall()
 
 
-def assert_same_rows(df, source_dir: str, query: str):
-    """The DataFrame holds exactly the rows the DuckDB statement returns, in any order."""
-    got = normalized(df.collect())
-    want = normalized(duck_rows(source_dir, query))
+def assert_same_rows(df, source_dir: str, query: str, digits: int = 6):
+    """The DataFrame holds exactly the rows the DuckDB statement returns, in any order.
+
+    Doubles are compared after rounding to ``digits`` places.
+    """
+    got = normalized(df.collect(), digits)
+    want = normalized(duck_rows(source_dir, query), digits)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     diff = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:2]}"
