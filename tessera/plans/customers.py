@@ -125,3 +125,10 @@ def discounted_products(spark: SparkSession, source_dir: str) -> DataFrame:
     name = register_discount_function(spark)
     read_drops(spark, source_dir, "product").createOrReplaceTempView("landed_products")
     return spark.sql(f"SELECT product_id, price, {name}(price) AS discounted_price FROM landed_products")
+
+
+def customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense keys 1..n for every delivered customer id, in id order (W1)."""
+    configure(spark)
+    ids = read_drops(spark, source_dir, "customers").where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    return assign_keys(ids, ["customer_id"], "DimCustomerKey")

@@ -318,3 +318,13 @@ def feed_flow(spark: SparkSession, source_dir: str) -> DataFrame:
         if not stats["empty"]:
             write_star(wh, silver)
     return sales_by_country_payment(wh.read("silver.sales"))
+
+
+def appended_feed(spark: SparkSession, source_dir: str, cut=dt.date(2024, 10, 1)) -> DataFrame:
+    """The feed appended to a table in two batches, before and from ``cut``; repeated keys kept (S4)."""
+    configure(spark)
+    wh = Warehouse.fresh(spark, "appended-feed")
+    feed = read_feed(spark, source_dir)
+    wh.append(feed.where(F.col("order_date") < F.lit(cut)), "bronze.feed")
+    wh.append(feed.where(~(F.col("order_date") < F.lit(cut)) | F.col("order_date").isNull()), "bronze.feed")
+    return wh.read_appended("bronze.feed").select(*FEED_COLUMNS)

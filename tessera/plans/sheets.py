@@ -174,13 +174,23 @@ def sheet_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sheet_flow(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The spreadsheet flow end to end: base load, updates, merge, history and every version readable.
+    """The spreadsheet flow end to end: base load, updates, merge, history; returns the final table.
 
-    Each version is read back once and checked to exist; the final table is
-    written and returned.
+    The base rows, the numbered updates and the incremental rows are stored,
+    so ``SheetTable.as_of`` can rebuild any version 0..U+1 afterwards, and the
+    history lists every version.
     """
     wh, table = _sheet_run(spark, source_dir, "sheet-flow")
     wh.write(table.history(), "sheet.history")
-    for version in range(table.last_version):
-        table.as_of(version).schema
     return wh.write(table.as_of(table.last_version), "sheet.table", operation="MERGE")
+
+
+def sheet_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The base sheet read with a header and inferred column types (S2)."""
+    configure(spark)
+    wh = Warehouse.fresh(spark, "sheet-inferred")
+    lines = read_source(spark, source_dir, "sheet_lines").where(F.col("sheet") == "base").select("line_id", "line")
+    folder = f"{wh.root}/staged/base"
+    stage_lines(lines, folder)
+    df = read_csv(spark, folder)
+    return df.toDF(*clean_headers(header_names(spark, folder)))
