@@ -179,8 +179,11 @@ def conflicting_members(star: dict[str, DataFrame]) -> DataFrame:
 
 
 def corrections(feed: DataFrame) -> DataFrame:
-    """Orders corrected after first insertion, with first and final values."""
-    rows = feed.select(*FEED_COLUMNS).distinct()
+    """Orders corrected after first insertion, with first and final values.
+
+    Only rows with an order date count: a NULL date is no version.
+    """
+    rows = feed.where(F.col("order_date").isNotNull()).select(*FEED_COLUMNS).distinct()
     per_date = latest_per_key(rows, ["order_id", "order_date"], ["last_updated"])
     version = F.struct("order_date", "quantity", "unit_price", "payment_type")
     out = per_date.groupBy("order_id").agg(
@@ -222,7 +225,7 @@ def extract_after_loaded(spark: SparkSession, source_dir: str, loaded_through=dt
     configure(spark)
     wh = Warehouse.fresh(spark, "extract")
     feed = read_feed(spark, source_dir)
-    load_sales(wh, feed.where(F.col("order_date") <= F.lit(loaded_through)))
+    wh.create_if_absent(enrich_sales(feed.where(F.col("order_date") <= F.lit(loaded_through))), "silver.sales")
     mark = high_water(wh.read("silver.sales"), "order_date", FIRST_MARK)
     return wh.write(extract_since(feed, mark), "bronze.sales_extract", operation="CREATE OR REPLACE TABLE AS SELECT")
 

@@ -1,5 +1,5 @@
 -- Orders with at least two distinct order dates: first and final values.
-WITH d AS (SELECT DISTINCT * FROM order_feed),
+WITH d AS (SELECT DISTINCT * FROM order_feed WHERE order_date IS NOT NULL),
 per_date AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, order_date ORDER BY last_updated DESC NULLS LAST,
                    customer_id DESC NULLS LAST, customer_name DESC NULLS LAST, customer_email DESC NULLS LAST,
