@@ -1,4 +1,4 @@
-"""Cleaning of spreadsheet header names into safe column names (P5)."""
+"""Cleaning of spreadsheet header names into safe column names."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def clean_header_column(raw: Column) -> Column:
 
 
 def clean_headers(names: list[str]) -> list[str]:
-    """Clean every name; raise ``ValueError`` when two names clean to one (D11)."""
+    """Clean every name; raise ``ValueError`` when two names clean to one."""
     cleaned = [clean_header(n) for n in names]
     seen: dict[str, str] = {}
     for raw, clean in zip(names, cleaned):

@@ -20,22 +20,22 @@ def _col(c) -> Column:
 
 
 def email_domain(email) -> Column:
-    """Text between the first and second '@' (F1); NULL without an '@'."""
+    """Text between the first and second '@'; NULL without an '@'."""
     return F.get(F.split(_col(email), "@"), 1)
 
 
 def full_name(first, last) -> Column:
-    """First name, a space and last name (F2); NULL when either is NULL."""
+    """First name, a space and last name; NULL when either is NULL."""
     return F.concat(_col(first), F.lit(" "), _col(last))
 
 
 def upper_name(name) -> Column:
-    """Upper case with full Unicode mapping (F3): 'ß' becomes 'SS'."""
+    """Upper case with full Unicode mapping: 'ß' becomes 'SS'."""
     return F.upper(_col(name))
 
 
 def parse_timestamp(text) -> Column:
-    """Timestamp from ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` text (F4).
+    """Timestamp from ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` text.
 
     Anything else, including padded text and impossible dates, gives NULL.
     The session time zone must be UTC for the result to be UTC wall time.
@@ -53,12 +53,12 @@ def parse_date(text) -> Column:
 
 
 def order_year(ts) -> Column:
-    """Calendar year of a timestamp (F5), as int."""
+    """Calendar year of a timestamp, as int."""
     return F.year(_col(ts)).cast("int")
 
 
 def discounted(price, factor: float = 0.90, exact: bool = False) -> Column:
-    """Price times ``factor`` rounded half away from zero to cents (F6).
+    """Price times ``factor`` rounded half away from zero to cents.
 
     With ``exact`` the product is taken in decimals, so a price of 0.25 gives
     exactly 0.23; otherwise the double product is rounded.
@@ -76,6 +76,6 @@ def to_cents(amount, precision: int = 12) -> Column:
 
 
 def stamp(df: DataFrame, name: str, at: dt.datetime | None = None) -> DataFrame:
-    """Add a load-time column (F7): a fixed instant, or the query's current time."""
+    """Add a load-time column: a fixed instant, or the query's current time."""
     value = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
     return df.withColumn(name, value)

@@ -1,4 +1,4 @@
-"""A discount function defined in SQL, callable from SQL and DataFrames (X1)."""
+"""A discount function defined in SQL, callable from SQL and DataFrames."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Keeping one row per key (A4) and whole-row distinct (A3)."""
+"""Keeping one row per key and whole-row distinct."""
 
 from __future__ import annotations
 

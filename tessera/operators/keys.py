@@ -1,4 +1,4 @@
-"""Surrogate keys (W1, W2, W6) and high-water marks (A1)."""
+"""Surrogate keys and high-water marks."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def assign_keys(df: DataFrame, order_by: list, name: str, start: int = 0, unique
 
 
 def sparse_keys(df: DataFrame, name: str) -> DataFrame:
-    """Unique positive keys with gaps, with no ordering step (W6).
+    """Unique positive keys with gaps, with no ordering step.
 
     Values depend on how the data is split; only uniqueness and positivity hold.
     """
@@ -27,7 +27,7 @@ def sparse_keys(df: DataFrame, name: str) -> DataFrame:
 
 
 def high_water(df: DataFrame, column: str, default) -> object:
-    """Greatest value of ``column``, or ``default`` when empty or all NULL (A1).
+    """Greatest value of ``column``, or ``default`` when empty or all NULL.
 
     One aggregate row crosses to the driver.
     """

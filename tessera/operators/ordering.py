@@ -80,7 +80,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str
 
 
 def rank_within(df: DataFrame, by: list[str], order_by: list[Column], value_cols: list[str], kind: str, name: str) -> DataFrame:
-    """Rank rows inside each ``by`` group (W3-W5), without one task per group.
+    """Rank rows inside each ``by`` group, without one task per group.
 
     ``kind`` is 'row_number' (ties broken by ``order_by`` and then arbitrarily),
     'rank' (ties on ``value_cols`` share the lowest position, gaps follow) or

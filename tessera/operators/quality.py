@@ -1,4 +1,4 @@
-"""Data-quality rules, counts, gates and audits (A2, Q1-Q5)."""
+"""Data-quality rules, counts, gates and audits."""
 
 from __future__ import annotations
 
@@ -31,19 +31,19 @@ def valid_condition(rules: dict[str, Column]) -> Column:
 
 
 def rule_failures(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """One row per rule: rule, failures; counted in a single aggregate (Q1)."""
+    """One row per rule: rule, failures; counted in a single aggregate."""
     counts = df.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in rules.items()])
     pairs = ", ".join(f"'{n}', `{n}`" for n in rules)
     return counts.selectExpr(f"stack({len(rules)}, {pairs}) as (rule, failures)")
 
 
 def rule_counts(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """Rules with at least one failing row (Q1)."""
+    """Rules with at least one failing row."""
     return rule_failures(df, rules).where(F.col("failures") > 0)
 
 
 def split_valid(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows) (Q2); together they are the input."""
+    """(valid rows, rejected rows); together they are the input."""
     ok = valid_condition(rules)
     return df.where(ok), df.where(~ok)
 
@@ -61,18 +61,18 @@ def quarantine(df: DataFrame, rules: dict[str, Column], name: str = "reasons") -
 
 
 def gate_ratio(unresolved: Column, input_rows: Column, lookups: int = 2) -> Column:
-    """unresolved / (lookups x input rows), 0 for an empty load (D5)."""
+    """unresolved / (lookups x input rows), 0 for an empty load."""
     return F.coalesce(F.try_divide(unresolved.cast("double"), (input_rows * F.lit(lookups)).cast("double")), F.lit(0.0))
 
 
 def fk_gate(ratio: float, limit: float = 0.05) -> None:
-    """Raise :class:`GateError` when ``ratio`` is above ``limit`` (Q4)."""
+    """Raise :class:`GateError` when ``ratio`` is above ``limit``."""
     if ratio > limit:
         raise GateError(f"unresolved foreign keys are {ratio:.4%} of lookups, above {limit:.0%}")
 
 
 def duplicate_keys(df: DataFrame, keys: list[str], name: str = "cnt") -> DataFrame:
-    """Non-NULL keys held by more than one row, most repeated first (Q5)."""
+    """Non-NULL keys held by more than one row, most repeated first."""
     live = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     return (
         df.where(live)

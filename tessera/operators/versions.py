@@ -1,4 +1,4 @@
-"""Table versions and history from append-only change rows (M4-M6).
+"""Table versions and history from append-only change rows.
 
 A change row is a full row image with its row key, ``version``, ``operation``
 and ``changed_at``. The table at version v is, per key, the image with the
@@ -13,13 +13,13 @@ from tessera.operators.dedupe import latest_per_key
 
 
 def as_of(changes: DataFrame, keys: list[str], version: int, version_col: str = "version") -> DataFrame:
-    """State of the table at ``version``: latest change row per key up to it (M4)."""
+    """State of the table at ``version``: latest change row per key up to it."""
     upto = changes.where(F.col(version_col) <= F.lit(version))
     return latest_per_key(upto, keys, [version_col])
 
 
 def history(changes: DataFrame, keys: list[str], inserted_ops=("INSERT", "WRITE"), version_col: str = "version") -> DataFrame:
-    """One row per version: operation, time and counts of inserted and updated rows (M5)."""
+    """One row per version: operation, time and counts of inserted and updated rows."""
     return (
         changes.groupBy(version_col)
         .agg(
@@ -33,7 +33,7 @@ def history(changes: DataFrame, keys: list[str], inserted_ops=("INSERT", "WRITE"
 
 
 def table_detail(df: DataFrame) -> DataFrame:
-    """Files, bytes and rows of a table read from storage (M6)."""
+    """Files, bytes and rows of a table read from storage."""
     per_file = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("s")).groupBy("f").agg(
         F.max("s").alias("s"), F.count(F.lit(1)).alias("n")
     )

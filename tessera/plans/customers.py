@@ -1,4 +1,4 @@
-"""Customer delivery audits and change rows (M4, M5 over landed customers).
+"""Customer delivery audits and change rows over landed customers.
 
 Each customer file is one delivery. Per file and customer the chosen row is
 the greatest by email, last name, first name. Comparing a customer's chosen
@@ -128,7 +128,7 @@ def discounted_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Dense keys 1..n for every delivered customer id, in id order (W1)."""
+    """Dense keys 1..n for every delivered customer id, in id order."""
     configure(spark)
     ids = read_drops(spark, source_dir, "customers").where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     return assign_keys(ids, ["customer_id"], "DimCustomerKey")

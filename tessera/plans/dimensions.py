@@ -1,4 +1,4 @@
-"""Type-1 dimensions with stable surrogate keys (C5, C6, J1, J2, W2).
+"""Type-1 dimensions with stable surrogate keys.
 
 A load applies one or more landed files to the stored dimension. Members are
 keyed by natural key; attributes come from the latest delivery; a stored
@@ -108,7 +108,7 @@ def load_type1(current: DataFrame | None, batch: DataFrame, spec: Type1Spec, at=
 
 
 def _empty(batch: DataFrame, spec: Type1Spec) -> DataFrame:
-    """A dimension with no rows, typed from the source (P7)."""
+    """A dimension with no rows, typed from the source."""
     types = {f.name: f.dataType for f in batch.schema.fields}
     cols = [F.lit(None).cast("long").alias(spec.key_name), F.col(spec.natural_key)]
     cols += [F.col(a) for a in spec.attributes]
@@ -175,7 +175,7 @@ def final_dimension(spark: SparkSession, source_dir: str, entity: str) -> DataFr
 
 
 def product_lookup(spark: SparkSession, source_dir: str, cut=DEFAULT_CUT) -> DataFrame:
-    """Stored key and audit dates for each incoming product member (J1).
+    """Stored key and audit dates for each incoming product member.
 
     Stored: the dimension over drops landed before ``cut``. Incoming: distinct
     product ids landed at or after it; ids not stored get NULLs.
@@ -189,7 +189,7 @@ def product_lookup(spark: SparkSession, source_dir: str, cut=DEFAULT_CUT) -> Dat
 
 
 def customer_split(spark: SparkSession, source_dir: str, cut=DEFAULT_CUT) -> DataFrame:
-    """Incoming customer members marked new or existing, with stored key and create date (J2)."""
+    """Incoming customer members marked new or existing, with stored key and create date."""
     configure(spark)
     wh = Warehouse.fresh(spark, "customer-split")
     silver = clean_customers(read_drops(spark, source_dir, "customers"))
@@ -201,7 +201,7 @@ def customer_split(spark: SparkSession, source_dir: str, cut=DEFAULT_CUT) -> Dat
 
 
 def new_member_keys(spark: SparkSession, source_dir: str, cut=DEFAULT_CUT) -> DataFrame:
-    """Keys for customers first seen at or after ``cut``, all numbered in one load (W2).
+    """Keys for customers first seen at or after ``cut``, all numbered in one load.
 
     Keys run consecutively from the stored maximum plus one, in customer id order.
     """

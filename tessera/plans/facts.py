@@ -1,4 +1,4 @@
-"""The quality-gated orders fact (C7, Q1-Q4, J3) and its audits.
+"""The quality-gated orders fact and its audits.
 
 Checks and gates run on pre-aggregated counts: valid rows are first counted
 per natural key (combined map-side, so a guest customer holding a third of
@@ -31,7 +31,7 @@ GATE_LIMIT = 0.05
 
 
 def valid_orders(silver: DataFrame) -> DataFrame:
-    """Rows with all three ids and positive quantity and amount (Q2)."""
+    """Rows with all three ids and positive quantity and amount."""
     return split_valid(silver, order_rules())[0]
 
 
@@ -61,7 +61,7 @@ def unresolved_counts(valid: DataFrame, customers: DataFrame, products: DataFram
 
 
 def resolve_order_keys(orders: DataFrame, customers: DataFrame, products: DataFrame, as_of: bool = False) -> DataFrame:
-    """Attach DimCustomerKey and DimProductsKey by natural key; misses stay NULL (J3)."""
+    """Attach DimCustomerKey and DimProductsKey by natural key; misses stay NULL."""
     cust = customers.select("customer_id", "DimCustomerKey", F.col("create_date").alias("_c_created"))
     prod = products.select("product_id", "DimProductsKey", F.col("create_date").alias("_p_created"))
     out = resolve_keys(orders, [

@@ -1,4 +1,4 @@
-"""The order feed flow (C8-C14): high-water extraction, silver sales upsert, star rebuild.
+"""The order feed flow: high-water extraction, silver sales upsert, star rebuild.
 
 Each load takes feed rows strictly after the latest ``order_date`` already in
 silver, replaces the bronze extract with them, keeps one row per order and
@@ -43,7 +43,7 @@ FACT_KEYS = ["DimCustomerKey", "DimProductKey", "DimPaymentKey", "DimCountryKey"
 
 
 def extract_since(source: DataFrame, mark, column: str = "order_date", inclusive: bool = False) -> DataFrame:
-    """Rows with ``column`` after ``mark`` (S8); NULL never qualifies."""
+    """Rows with ``column`` after ``mark``; NULL never qualifies."""
     value = F.lit(mark)
     return source.where(F.col(column) >= value if inclusive else F.col(column) > value)
 
@@ -118,7 +118,7 @@ def numbered_sales(silver: DataFrame) -> DataFrame:
 
 
 def star_fact(numbered: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Five surrogate keys, quantity and unit price per silver row (J4).
+    """Five surrogate keys, quantity and unit price per silver row.
 
     The sales key comes with the numbered rows, so the only joins are the four
     small dimensions; a natural key with two dimension rows yields two fact rows.
@@ -131,7 +131,7 @@ def star_fact(numbered: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def build_star(silver: DataFrame) -> dict[str, DataFrame]:
-    """The five star dimensions and the sales fact of one build (C9-C14), unwritten."""
+    """The five star dimensions and the sales fact of one build, unwritten."""
     star = star_dimensions(silver)
     numbered = numbered_sales(silver)
     star["dim_sales"] = numbered.select("DimSalesKey", *SALES_DIM_COLUMNS)
@@ -324,7 +324,7 @@ def feed_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def appended_feed(spark: SparkSession, source_dir: str, cut=dt.date(2024, 10, 1)) -> DataFrame:
-    """The feed appended to a table in two batches, before and from ``cut``; repeated keys kept (S4)."""
+    """The feed appended to a table in two batches, before and from ``cut``; repeated keys kept."""
     configure(spark)
     wh = Warehouse.fresh(spark, "appended-feed")
     feed = read_feed(spark, source_dir)

@@ -171,7 +171,7 @@ def row_number_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rescue_extra(df: DataFrame, pinned: T.StructType, name: str = "_rescued_data") -> DataFrame:
-    """Keep the pinned columns and pack every other non-NULL column into JSON text (T5)."""
+    """Keep the pinned columns and pack every other non-NULL column into JSON text."""
     extra = [c for c in df.columns if c not in pinned.fieldNames()]
     rescued = F.nullif(F.to_json(F.struct(*extra)), F.lit("{}")) if extra else F.lit(None).cast("string")
     return df.select(*[F.col(f.name).cast(f.dataType) for f in pinned.fields], rescued.alias(name))

@@ -1,4 +1,4 @@
-"""The spreadsheet flow (C15, M3-M6): CSV load, point updates, incremental merge, versions.
+"""The spreadsheet flow: CSV load, point updates, incremental merge, versions.
 
 Versions are kept as an operation log rather than copies: version 0 is the
 base load, version k (1..U) is the k-th point update in issue order, and
@@ -72,7 +72,7 @@ def numbered_updates(updates: DataFrame) -> DataFrame:
 
 
 def apply_updates(base: DataFrame, updates: DataFrame, version: int) -> DataFrame:
-    """The table after the updates numbered up to ``version`` (M3, replayed)."""
+    """The table after the updates numbered up to ``version``."""
     last = (
         updates.where(F.col("version") <= F.lit(version))
         .groupBy(F.col("cust_id").alias("_named"))
@@ -96,7 +96,7 @@ class SheetTable:
         return self.last_update + 1
 
     def as_of(self, version: int) -> DataFrame:
-        """Rows of the table at ``version`` (M4)."""
+        """Rows of the table at ``version``."""
         if version < 0 or version > self.last_version:
             raise ValueError(f"versions run from 0 to {self.last_version}")
         if version == 0:
@@ -107,7 +107,7 @@ class SheetTable:
         return upsert(state, self.incremental, [KEY])
 
     def history(self) -> DataFrame:
-        """One row per version: operation, rows inserted and updated, time (M5)."""
+        """One row per version: operation, rows inserted and updated, time."""
         spark = self.base.sparkSession
         held = self.base.where(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("_named")).agg(F.count(F.lit(1)).alias("_held"))
         updates = self.updates.join(held, self.updates["cust_id"] == held["_named"], "left").select(
@@ -186,7 +186,7 @@ def sheet_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sheet_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The base sheet read with a header and inferred column types (S2)."""
+    """The base sheet read with a header and inferred column types."""
     configure(spark)
     wh = Warehouse.fresh(spark, "sheet-inferred")
     lines = read_source(spark, source_dir, "sheet_lines").where(F.col("sheet") == "base").select("line_id", "line")

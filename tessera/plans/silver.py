@@ -1,4 +1,4 @@
-"""Silver cleaning of the four landed entities (C1-C4).
+"""Silver cleaning of the four landed entities.
 
 Each job reads bronze rows (every delivery, repeats kept), adds derived
 columns with built-in expressions and overwrites the silver table. There is

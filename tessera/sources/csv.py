@@ -1,4 +1,4 @@
-"""CSV files: staging text lines as files with a header, and reading them (S2, S3)."""
+"""CSV files: staging text lines as files with a header, and reading them."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def header_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read CSV files with a header (S2).
+    """Read CSV files with a header.
 
     With ``schema`` the columns are taken by position under its names and
     types; without, types are inferred, which costs an extra pass over the data.
@@ -73,5 +73,5 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType | None = Non
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Hold rows under a declared schema (S3): columns by name, safe casts to NULL."""
+    """Hold rows under a declared schema: columns by name, safe casts to NULL."""
     return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

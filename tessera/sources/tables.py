@@ -35,7 +35,7 @@ def _is_missing_path(err: AnalysisException) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
-    """Read a whole parquet table (S1); ``merge_schema`` widens appended schemas."""
+    """Read a whole parquet table; ``merge_schema`` widens appended schemas."""
     reader = spark.read
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
@@ -142,7 +142,7 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     def create_if_absent(self, df: DataFrame, name: str) -> DataFrame:
-        """Seed a table from ``df`` only when it has no version yet (S6)."""
+        """Seed a table from ``df`` only when it has no version yet."""
         if self.exists(name):
             return self.read(name)
         return self.write(df, name, operation="CREATE TABLE AS SELECT")
@@ -152,7 +152,7 @@ class Warehouse:
         return f"{self.folder(name)}/data"
 
     def append(self, df: DataFrame, name: str) -> None:
-        """Append rows to an append-only table (S4); repeated keys are kept."""
+        """Append rows to an append-only table; repeated keys are kept."""
         df.write.mode("append").parquet(self.append_path(name))
 
     def read_appended(self, name: str, merge_schema: bool = True) -> DataFrame:
@@ -163,7 +163,7 @@ class Warehouse:
 
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df`` (S5); ``df`` must not read ``path``."""
+    """Replace the table at ``path`` with ``df``; ``df`` must not read ``path``."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -171,12 +171,12 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 
 
 def append(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the parquet table at ``path`` (S4)."""
+    """Append ``df`` to the parquet table at ``path``."""
     df.write.mode("append").parquet(path)
 
 
 def append_evolving(df: DataFrame, path: str) -> DataFrame:
-    """Append rows that may carry new columns (S7).
+    """Append rows that may carry new columns.
 
     Parquet files of one folder may differ in columns; reading with
     ``mergeSchema`` widens the table, older rows reading new columns as NULL.
