@@ -20,9 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.llm.samples import bounded_sample
-from tessera.session import configure, source_path
+from tessera.session import configure, new_run_folder, source_path
 
-DECAY, REACH, WIDTH, SLOTS = 0.5, 3, 26, 1 << 20
+DECAY, REACH, WIDTH, SLOTS = 0.5, 3, 26, 1 << 15
 GAPS = [(a, b) for a in range(1, REACH + 1) for b in range(1, REACH + 1)]
 SPACED = re.compile(r"(?<!\w)(?:\w[^\w\n]{1,2}){3,}\w(?!\w)")
 TOP = 3
@@ -45,7 +45,7 @@ def _triples(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for a, b in GAPS:
         n = WIDTH - a - b
         first, second, third = codes[:, :n], codes[:, a : a + n], codes[:, a + b :]
-        mixed = (first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F) + third * np.uint64(0x165667B19E3779F9)) >> np.uint64(44)
+        mixed = (first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F) + third * np.uint64(0x165667B19E3779F9)) >> np.uint64(49)
         yield mixed.astype(np.int64), np.where(third > 0, DECAY ** (a + b - 2), 0.0)
 
 
@@ -73,34 +73,32 @@ def fit_strings(words: list[str], label: np.ndarray, weight: np.ndarray, landmar
     random = np.random.default_rng(seed)
     short = [w[: WIDTH - 2] for w in words]
     chosen = np.concatenate([random.permutation(np.flatnonzero(label == s))[: landmarks // 2] for s in (1, -1)])
-    slots = np.unique(np.concatenate([s[v > 0] for s, v in _triples([short[i] for i in chosen])]))
 
     def counts(part: list[str]) -> np.ndarray:
-        out, norm = np.zeros((len(part), len(slots) + 1)), 0.0
+        out, norm = np.zeros((len(part), SLOTS), np.float32), 0.0
         for s, v in _triples(part):
-            at = np.minimum(np.searchsorted(slots, s), len(slots) - 1)
-            at = np.where(slots[at] == s, at, len(slots))
-            np.add.at(out, (np.arange(len(part))[:, None], at), v)
+            np.add.at(out, (np.arange(len(part))[:, None], s), v.astype(np.float32))
             norm = norm + (v**2).sum(1)
-        return out[:, :-1] / np.sqrt(np.maximum(norm, 1e-9))[:, None]
+        return out / np.sqrt(np.maximum(norm, 1e-9)).astype(np.float32)[:, None]
 
     marks = counts([short[i] for i in chosen])
-    values, vectors = np.linalg.eigh(marks @ marks.T)
+    values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     keep = values > 1e-6 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])
-    x = np.concatenate([counts(short[i : i + 500]) @ marks.T @ root for i in range(0, len(short), 500)])
-    x = np.hstack([x, np.ones((len(x), 1))])
-    beta = np.zeros(x.shape[1])
+    root = (marks.T @ root.astype(np.float32)).astype(np.float32)
+    x = np.ones((len(short), root.shape[1] + 1), np.float32)
+    for i in range(0, len(short), 100):
+        x[i : i + 100, :-1] = counts(short[i : i + 100]) @ root
+    beta, scale = np.zeros(x.shape[1], np.float32), np.sqrt(weight).astype(np.float32)
     for _ in range(25):  # Newton steps on the rows inside the margin
         inside = label * (x @ beta) < 1
-        a = x[inside] * weight[inside, None]
-        new = np.linalg.solve(a.T @ x[inside] + ridge * np.eye(len(beta)), a.T @ label[inside])
-        if np.allclose(new, beta):
+        a = x[inside]
+        a *= scale[inside, None]
+        new = np.linalg.solve((a.T @ a).astype(float) + ridge * np.eye(len(beta)), a.T @ (label[inside] * scale[inside])).astype(np.float32)
+        if np.allclose(new, beta, atol=1e-5):
             break
         beta = new
-    table = np.zeros(SLOTS, np.float32)
-    table[slots] = marks.T @ (root @ beta[:-1])
-    return table, float(beta[-1])
+    return root @ beta[:-1], float(beta[-1])
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -117,45 +115,58 @@ def _highest(found: np.ndarray) -> np.ndarray:
     return -np.sort(-np.concatenate([np.maximum(found, -2), np.full(TOP, -2.0)]))[:TOP]
 
 
-def train(labelled: DataFrame, most: int = 5000, landmarks: int = 600) -> tuple[np.ndarray, float, np.ndarray]:
-    """(triple weights, bias, logistic weights) from at most about ``most`` rows of id, text and toxic (0 or 1).
+def train(labelled: DataFrame, landmarks: int = 600) -> tuple[np.ndarray, float, np.ndarray]:
+    """(triple weights, bias, logistic weights) from a bounded table of doc_id, text and toxic (0 or 1).
 
     Copies count once: of rows that share their lowest word hashes one is used.
     Half of the rows label the strings, the other half fits the logistic part.
     """
 
+    spark = labelled.sparkSession
+    folder = new_run_folder(spark, "toxicity")
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             words = [sorted(strings_of(t)) for t in b["text"]]
             marks = [sorted(pd.util.hash_array(np.array(w, object)).tolist())[:3] if w else [] for w in words]
-            yield pd.DataFrame({"toxic": b["toxic"], "mark": [str(m) for m in marks], "words": words})
-
-    rows = labelled.select("text", "toxic").mapInPandas(run, "toxic int, mark string, words array<string>").toPandas()
-    rows = rows.sort_values("mark").drop_duplicates(["mark", "toxic"]).reset_index(drop=True)
-    y = rows["toxic"].to_numpy(int)
-    learn = np.arange(len(rows)) % 2 == 0
-    if min(np.bincount(y[learn], minlength=2)) < 3:
-        rate = (y.sum() + 0.5) / (len(y) + 1)
-        return np.zeros(SLOTS, np.float32), 0.0, np.array([0.0] * TOP + [np.log(rate / (1 - rate))])
-    seen = pd.DataFrame({"word": np.concatenate(rows["words"][learn].to_list()), "toxic": np.repeat(y[learn], rows["words"][learn].map(len))})
-    table = seen.groupby("word")["toxic"].agg(["sum", "count"])
-    toxic = y[learn].sum()
-    rate = (table["sum"] / toxic) / ((table["count"] - table["sum"] + 0.5) / (learn.sum() - toxic))
-    typical = (table["sum"] >= max(3, 0.008 * toxic)) & (rate > 8)
-    plain = ~typical & (table["count"] >= 2) & (rate < 3)
-    if not typical.any() or not plain.any():
-        return np.zeros(SLOTS, np.float32), 0.0, np.array([0.0] * TOP + [np.log(y.mean() / (1 - y.mean()))])
-    against = table[plain].sample(min(plain.sum(), 6000), random_state=1)
-    clean = table[table["sum"] == 0]
+            yield pd.DataFrame({"doc_id": b["doc_id"], "toxic": b["toxic"], "mark": [str(m) for m in marks], "words": words})
+
+    labelled.select("doc_id", "text", "toxic").mapInPandas(run, "doc_id long, toxic int, mark string, words array<string>").write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    rows = rows.join(rows.groupBy("mark", "toxic").agg(F.min("doc_id").alias("doc_id")), ["mark", "toxic", "doc_id"], "left_semi")
+    half = F.pmod(F.xxhash64("mark"), F.lit(2))
+    learn, tune = rows.where(half == 0), rows.where(half == 1)
+    toxic, clean = learn.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    rate = (toxic + 0.5) / (toxic + clean + 1)
+    constant = np.zeros(SLOTS, np.float32), 0.0, np.array([0.0] * TOP + [np.log(rate / (1 - rate))])
+    if min(toxic, clean) < 3:
+        return constant
+
+    counts = learn.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
+    ratio = (F.col("bad") / toxic) / ((F.col("all") - F.col("bad") + 0.5) / clean)
+    typical = (F.col("bad") >= max(3, 0.008 * toxic)) & (ratio > 8)
+    some = lambda which, n: counts.where(which).orderBy(F.xxhash64("word")).limit(n).toPandas().set_index("word")["all"]
+    insults, against = some(typical, 4000), some(~typical & (F.col("all") >= 2) & (ratio < 3), 6000)
+    pool = some(F.col("bad") == 0, 250_000)  # strings of clean texts only
+    if not len(insults) or not len(against):
+        return constant
     for _ in range(ROUNDS):
-        kept = pd.concat([table[typical].assign(y=1), against.assign(y=-1)])
-        weight = np.log1p(kept["count"].to_numpy(float))
-        weight *= np.where(kept["y"] == 1, weight[kept["y"] == -1].sum() / weight[kept["y"] == 1].sum() / 4, 1)
-        weights, bias = fit_strings(kept.index.to_list(), kept["y"].to_numpy(float), weight, landmarks)
-        hard = clean.iloc[np.argsort(-margins(clean.index.to_list(), weights, bias))[:2000]]  # strings of clean texts that look worst
-        against = pd.concat([against, hard.drop(against.index, errors="ignore")])
-    tops = np.array([_highest(margins(list(w), weights, bias)) for w in rows["words"][~learn]])
-    return weights, bias, _logistic(tops, y[~learn])
+        words = insults.index.to_list() + against.index.to_list()
+        label = np.repeat([1.0, -1.0], [len(insults), len(against)])
+        weight = np.log1p(np.concatenate([insults, against]).astype(float))
+        weight[label > 0] *= weight[label < 0].sum() / weight[label > 0].sum() / 4
+        weights, bias = fit_strings(words, label, weight, landmarks)
+        worst = pool.iloc[np.argsort(-margins(pool.index.to_list(), weights, bias))[:2000]]
+        against = pd.concat([against, worst.drop(against.index, errors="ignore")])
+
+    def highest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"toxic": b["toxic"], "tops": [_highest(margins(list(w), weights, bias)).tolist() for w in b["words"]]})
+
+    tops = tune.select("toxic", "words").mapInPandas(highest, "toxic int, tops array<double>").toPandas()
+    if tops["toxic"].nunique() < 2:
+        return constant
+    return weights, bias, _logistic(np.array(tops["tops"].to_list()), tops["toxic"].to_numpy(float))
 
 
 def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, float, np.ndarray], text_col: str = "text") -> DataFrame:
@@ -188,7 +199,7 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, held_out: Column | None
     """Trains on labelled documents, without those that ``held_out`` (a condition on doc_id) selects."""
     usable = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = bounded_sample(usable.where(~held_out) if held_out is not None else usable, "doc_id", most)
-    return train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), most)
+    return train(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
