@@ -119,7 +119,7 @@ def train(labelled: DataFrame, landmarks: int = 600) -> tuple[np.ndarray, float,
     """(triple weights, bias, logistic weights) from a bounded table of doc_id, text and toxic (0 or 1).
 
     Copies count once: of rows that share their lowest word hashes one is used.
-    Half of the rows label the strings, the other half fits the logistic part.
+    Three quarters of the rows label the strings, the others fit the logistic part.
     """
 
     spark = labelled.sparkSession
@@ -134,8 +134,8 @@ def train(labelled: DataFrame, landmarks: int = 600) -> tuple[np.ndarray, float,
     labelled.select("doc_id", "text", "toxic").mapInPandas(run, "doc_id long, toxic int, mark string, words array<string>").write.parquet(folder)
     rows = spark.read.parquet(folder)
     rows = rows.join(rows.groupBy("mark", "toxic").agg(F.min("doc_id").alias("doc_id")), ["mark", "toxic", "doc_id"], "left_semi")
-    half = F.pmod(F.xxhash64("mark"), F.lit(2))
-    learn, tune = rows.where(half == 0), rows.where(half == 1)
+    quarter = F.pmod(F.xxhash64("mark"), F.lit(4))
+    learn, tune = rows.where(quarter > 0), rows.where(quarter == 0)
     toxic, clean = learn.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     rate = (toxic + 0.5) / (toxic + clean + 1)
     constant = np.zeros(SLOTS, np.float32), 0.0, np.array([0.0] * TOP + [np.log(rate / (1 - rate))])
@@ -195,7 +195,7 @@ def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, float, np.ndarray]
     return docs.select(*names, score(F.col(text_col)).alias("toxicity"))
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, held_out: Column | None = None, most: int = 5000) -> tuple[np.ndarray, float, np.ndarray]:
+def train_on_labels(docs: DataFrame, labels: DataFrame, held_out: Column | None = None, most: int = 8000) -> tuple[np.ndarray, float, np.ndarray]:
     """Trains on labelled documents, without those that ``held_out`` (a condition on doc_id) selects."""
     usable = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = bounded_sample(usable.where(~held_out) if held_out is not None else usable, "doc_id", most)
