@@ -32,10 +32,10 @@ GROUP = {name: (names, i) for names in NAMES.values() for i, name in enumerate(n
 CLASSES = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 HEX = ["0123456789", "abcdef"]
 
-GAP = r"[^\w\n]{1,6}"
+GAP = r"[^\w\n,;:]{1,6}"
 PATTERNS = {
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
-    "phone": rf"(?<!\w)\+\d{{1,3}}{GAP}\d{{2,4}}(?:{GAP}\d{{2,4}}){{2,3}}(?!\w)|(?<!\w)\(?\d{{3}}\)?[ .-]\d{{3}}[ .-]\d{{4}}(?!\w)",
+    "phone": rf"(?<!\w)\+\d{{1,3}}{GAP}\d{{2,4}}(?:{GAP}\d{{3,4}}){{2}}(?!\w)|(?<!\w)\+\d{{1,3}}(?:[ .-]\d{{1,2}}){{5}}(?!\w)|(?<!\w)\(?\d{{3}}\)?[ .-]\d{{3}}[ .-]\d{{4}}(?!\w)",
     "id number": r"(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)",
     "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
     "secret": r"(?<!\w)(?=[a-fA-F]*\d)(?=\d*[a-fA-F])[0-9a-fA-F]{32,64}(?!\w)",

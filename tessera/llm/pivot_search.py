@@ -164,8 +164,9 @@ def top_k(
                 cells = _matrix(b["vector"], width)
                 bound = bounds(cells)
                 reach = np.sqrt(np.maximum(0, (cells**2).sum(1) + longest - 2 * b["kth"].to_numpy(float))) * (1 + SLACK) + SLACK
-                bound[np.arange(len(b)), bound.argmin(1)] = np.inf  # searched before
-                query, ring = np.nonzero(bound <= reach[:, None])
+                wanted = bound <= reach[:, None]
+                wanted[np.arange(len(b)), bound.argmin(1)] = False  # searched before
+                query, ring = np.nonzero(wanted)
                 yield pd.DataFrame({"ring": known[ring], "ids": b["id"].iloc[query].map(lambda x: [x]), "vector": b["vector"].iloc[query], "limit": b["kth"].to_numpy()[query]})
 
     def searched(wanted: DataFrame) -> DataFrame:

@@ -30,9 +30,10 @@ ROUNDS = 4
 
 
 def strings_of(text: str | None) -> set[str]:
-    """Distinct lower-case words without outer punctuation, and runs of single letters joined to a word."""
+    """Distinct lower-case words without outer punctuation, also without inner marks, and runs of single letters joined to a word."""
     text = (text or "").lower()
     found = {w.strip(string.punctuation) for w in set(text.split())}
+    found.update([re.sub(r"\W", "", w) for w in found if not w.isalnum()])
     found.update("".join(re.findall(r"\w", run)) for run in SPACED.findall(text))
     found.discard("")
     return found
