@@ -57,7 +57,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], check: bool =
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.coalesce(F.col("_held"), F.lit(1)).cast("int"))))
         .select(*target.columns)
     )
-    return kept.unionByName(placed)
+    return kept.select(*target.columns).unionByName(placed)
 
 
 def upsert_counts(target: DataFrame, source: DataFrame, keys: list[str]) -> tuple[int, int]:

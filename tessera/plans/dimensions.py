@@ -59,20 +59,30 @@ PRODUCTS = Type1Spec(
 )
 
 
+def latest_micros(df: DataFrame, column: str) -> int | None:
+    """The latest time in a column, in microseconds since 1970."""
+    return df.agg(F.unix_micros(F.max(column))).first()[0]
+
+
 def load_type1(current: DataFrame | None, batch: DataFrame, spec: Type1Spec, at=None) -> DataFrame:
     """The dimension after applying ``batch`` (silver rows of one or more files).
 
-    ``at`` is the load time; by default the latest ``landed_at`` of the batch.
-    Rows with a NULL natural key are ignored. Members missing from the batch
+    ``at`` is the load time; by default the latest ``landed_at`` of all rows
+    loaded so far, those with a NULL natural key included, so a file that
+    arrives late does not move the date back. Members missing from the batch
     stay. Returns ``current`` unchanged when the batch has no rows.
     """
     nk, key = spec.natural_key, spec.key_name
     rows = batch.where(F.col(nk).isNotNull())
     if at is None:
-        row = rows.agg(F.max("landed_at").alias("at")).first()
-        if row is None or row["at"] is None:
+        # as a number: a timestamp that passes through Python is read in the local time zone
+        newest = latest_micros(batch, "landed_at")
+        if newest is None:
             return current if current is not None else _empty(batch, spec)
-        at = row["at"]
+        stored = latest_micros(current, "update_date") if current is not None else None
+        at_col = F.timestamp_micros(F.lit(max(newest, stored or newest)))
+    else:
+        at_col = F.lit(at).cast("timestamp")
     latest = F.struct(*[F.col(c) for c in spec.ranked]).alias("_latest")
     incoming = rows.select(
         nk, latest, F.struct("landed_at", "src_file").alias("_first"),
@@ -91,7 +101,7 @@ def load_type1(current: DataFrame | None, batch: DataFrame, spec: Type1Spec, at=
         F.max("_created").alias("_created"),
     )
     attrs = [F.col(f"_latest.{a}").alias(a) for a in spec.attributes]
-    at_col = F.lit(at).cast("timestamp").alias("update_date")
+    at_col = at_col.alias("update_date")
     kept = members.where(F.col("_key").isNotNull()).select(
         F.col("_key").alias(key), nk, *attrs, F.col("_created").alias("create_date"), at_col
     )

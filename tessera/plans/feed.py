@@ -53,16 +53,18 @@ def enrich_sales(df: DataFrame, at=None) -> DataFrame:
     return stamp(df.withColumn("upper_name", upper_name("customer_name")), "processed_date", at)
 
 
-def latest_sales(df: DataFrame) -> DataFrame:
+def latest_sales(df: DataFrame, each_date: bool = True) -> DataFrame:
     """One row per order: greatest ``order_date``, then ``last_updated``.
 
     Exact repeats collapse. Two different rows tied on both dates for one
     order raise :class:`AmbiguousMergeError`, as the merge of a run holding
-    both would be ambiguous.
+    both would be ambiguous; a NULL ``last_updated`` is the lowest. Without
+    ``each_date`` only an order's latest date counts, as in a single merge.
     """
     rows = df.select(*FEED_COLUMNS).distinct()
     tiers = rows.groupBy("order_id", "order_date", "last_updated").agg(F.count(F.lit(1)).alias("_n"))
-    top = tiers.groupBy("order_id", "order_date").agg(F.max_by("_n", "last_updated").alias("_n"))
+    group = ["order_id", "order_date"] if each_date else ["order_id"]
+    top = tiers.groupBy(*group).agg(F.max(F.struct("order_date", "last_updated", "_n")).alias("_top")).select("order_id", "_top._n")
     tied = top.where(F.col("_n") > 1).limit(1).collect()
     if tied:
         raise AmbiguousMergeError(f"order {tied[0]['order_id']} has different rows with the same dates")
@@ -246,7 +248,7 @@ def upsert_later_rows(spark: SparkSession, source_dir: str, cut=dt.date(2024, 10
     configure(spark)
     feed = read_feed(spark, source_dir)
     target = feed.where(F.col("order_date") < F.lit(cut))
-    source = latest_sales(feed.where(F.col("order_date") >= F.lit(cut)))
+    source = latest_sales(feed.where(F.col("order_date") >= F.lit(cut)), each_date=False)
     return upsert(target, source, ["order_id"])
 
 

@@ -99,9 +99,9 @@ def orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order rows at each stage of the orders load: bronze, silver, valid, resolved, fact."""
-    silver, customers, products = _inputs(spark, source_dir)
-    report = load_report(silver, customers, products)
-    fact = fact_orders(spark, source_dir).count()
+    loaded, customers, products = build_gold(spark, source_dir)
+    silver = clean_orders(read_drops(spark, source_dir, "orders"))
+    report, fact = load_report(silver, customers, products), loaded.count()
     resolved = resolve_order_keys(valid_orders(silver).select("customer_id", "product_id", "landed_at"), customers, products).where(
         F.col("DimCustomerKey").isNotNull() & F.col("DimProductsKey").isNotNull()).count()
     rows = [("bronze", report["input_rows"]), ("silver", report["input_rows"]), ("valid", report["valid_rows"]),
@@ -187,14 +187,15 @@ def widened_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders table written before the coupon column existed, then widened by appending later drops."""
     configure(spark)
     orders = read_drops(spark, source_dir, "orders")
-    cut = orders.where(F.col("coupon_code").isNotNull()).agg(F.min("landed_at")).first()[0]
+    cut = orders.where(F.col("coupon_code").isNotNull()).agg(F.unix_micros(F.min("landed_at"))).first()[0]
+    since = F.timestamp_micros(F.lit(cut))
     wh = Warehouse.fresh(spark, "widen")
     path = wh.append_path("silver.orders_evolving")
-    before = orders.where(F.col("landed_at") < F.lit(cut)) if cut is not None else orders
+    before = orders.where(F.col("landed_at") < since) if cut is not None else orders
     before.select(*ORDER_DROP_V1.fieldNames()).write.mode("errorifexists").parquet(path)
     if cut is None:
-        return read_table(spark, path)
-    later = orders.where(F.col("landed_at") >= F.lit(cut)).select(*ORDER_DROP_V1.fieldNames(), "coupon_code")
+        return read_table(spark, path).withColumn("coupon_code", F.lit(None).cast("string"))
+    later = orders.where(F.col("landed_at") >= since).select(*ORDER_DROP_V1.fieldNames(), "coupon_code")
     return append_evolving(later, path).select(*ORDER_DROP_V1.fieldNames(), "coupon_code")
 
 

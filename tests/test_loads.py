@@ -9,7 +9,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.merge import AmbiguousMergeError
+from tessera.operators.merge import AmbiguousMergeError, upsert
 from tessera.plans import feed, sheets
 from tessera.plans.dimensions import CUSTOMERS, load_type1, run_type1_load
 from tessera.plans.facts import load_fact, load_fact_by_file
@@ -18,6 +18,8 @@ from tessera.operators.quality import GateError
 from tessera.sources.csv import read_csv, stage_lines
 from tessera.sources.landed import CUSTOMER_DROP, ORDER_DROP, read_feed
 from tessera.sources.tables import Warehouse
+from tessera.streaming.ingest import ingest_all, read_landing
+from tessera.streaming.upsert import upsert_stream
 
 UTC = dt.timezone.utc
 
@@ -174,3 +176,57 @@ def test_sheet_versions_equal_applying_updates_one_by_one(spark, sf001):
     assert history[0]["rows_inserted"] == len(base)
     final = table.as_of(table.last_version).count()
     assert final == len(base) + history[table.last_version]["rows_inserted"]
+
+
+def test_superseded_and_null_ties(spark):
+    # Made-up feed rows: order 1 is ambiguous on an earlier date only, order 2 has no last_updated on either row.
+    row = (1, dt.date(2024, 7, 1), 5, "n", "e", 6, "p", "c", 1, None, "Card", "UK", dt.date(2024, 7, 1))
+    later = row[:1] + (dt.date(2024, 7, 2),) + row[2:]
+    superseded = spark.createDataFrame([row, row[:8] + (2,) + row[9:], later], feed.ORDER_FEED)
+    assert [r.order_date for r in feed.latest_sales(superseded, each_date=False).collect()] == [dt.date(2024, 7, 2)]
+    with pytest.raises(AmbiguousMergeError):
+        feed.latest_sales(superseded)
+    unknown = (2,) + row[1:12] + (None,)
+    with pytest.raises(AmbiguousMergeError):
+        feed.latest_sales(spark.createDataFrame([unknown, unknown[:8] + (2,) + unknown[9:]], feed.ORDER_FEED))
+
+
+def test_update_date_covers_all_rows_and_never_moves_back(spark):
+    # Made-up deliveries: the newest file holds only a NULL id, and an older file is loaded last.
+    def file(day, customer):
+        rows = spark.sql(f"SELECT CAST({customer} AS BIGINT) customer_id, 'a' first_name, 'b' last_name, 'a@b' email, "
+                         f"'f{day}' src_file, TIMESTAMP '2024-07-0{day} 12:00:00' landed_at")
+        return clean_customers(rows)
+
+    dim = load_type1(None, file(2, 1).union(file(3, "NULL")), CUSTOMERS)
+    again = load_type1(dim, file(1, 2), CUSTOMERS)
+    days = lambda d: {r[0] for r in d.select(F.date_format("update_date", "yyyy-MM-dd HH")).collect()}
+    assert days(dim) == {"2024-07-03 12"} and days(again) == {"2024-07-03 12"}
+    assert again.count() == 2
+
+
+def test_upsert_keeps_the_column_order(spark):
+    target = spark.createDataFrame([("a", 1), ("b", 2)], "name string, id long")
+    source = spark.createDataFrame([("c", 2)], "name string, id long")
+    merged = upsert(target, source, ["id"])
+    assert merged.columns == ["name", "id"] and sorted(map(tuple, merged.collect())) == [("a", 1), ("c", 2)]
+
+
+def test_new_checkpoint_on_an_existing_table_loses_no_file(spark, tmp_path):
+    # Made-up landed rows, one file for each stream run.
+    wh = Warehouse.fresh(spark, "test-new-checkpoint")
+    for n in (1, 2):
+        spark.createDataFrame([(n, n)], "id long, landed_at long").write.parquet(str(tmp_path / str(n)))
+        stream = read_landing(spark, str(tmp_path / str(n)), spark.read.parquet(str(tmp_path / str(n))).schema)
+        table = upsert_stream(stream, wh, "silver.things", ["id"], ["landed_at"], f"{wh.root}/checkpoint-{n}")
+    assert sorted(r.id for r in table.collect()) == [1, 2]
+
+
+def test_filled_table_is_counted_after_its_landing_folder_is_gone(spark, tmp_path):
+    schema = "src_file string, n long"
+    spark.createDataFrame([("a", 1), ("a", 2)], schema).write.parquet(str(tmp_path / "landing/things"))
+    fields = spark.createDataFrame([], schema).schema
+    run = lambda landing: ingest_all(spark, str(tmp_path / landing), str(tmp_path / "bronze"), str(tmp_path / "ck"), {"things": fields, "others": fields}).collect()
+    expected = [("things", 2, 1), ("others", 0, 0)]
+    assert list(map(tuple, run("landing"))) == expected
+    assert list(map(tuple, run("gone"))) == expected
