@@ -25,7 +25,7 @@ from tessera.session import configure, new_run_folder, source_path
 DECAY, REACH, WIDTH, SLOTS = 0.5, 3, 26, 1 << 15
 GAPS = [(a, b) for a in range(1, REACH + 1) for b in range(1, REACH + 1)]
 SPACED = re.compile(r"(?<!\w)(?:\w[^\w\n]{1,2}){3,}\w(?!\w)")
-TOP = 3
+TOP = 2
 ROUNDS = 4
 
 
