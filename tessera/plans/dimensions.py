@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators.keys import assign_keys
-from tessera.plans.silver import clean_customers, clean_products
+from tessera.plans.silver import clean_customers, clean_products, clean_regions
 from tessera.session import configure
 from tessera.sources.landed import read_drops
 from tessera.sources.tables import Warehouse
@@ -57,6 +57,8 @@ PRODUCTS = Type1Spec(
     ("product_name", "category", "price", "discounted_price", "src_file", "landed_at"),
     ("price", "product_name", "category"),
 )
+REGIONS = Type1Spec("region_id", "DimRegionKey", ("region_name", "country", "src_file", "landed_at"), ("region_name", "country"))
+CLEANING = {"customers": clean_customers, "product": clean_products, "region": clean_regions}
 
 
 def latest_micros(df: DataFrame, column: str) -> int | None:
@@ -157,7 +159,7 @@ def run_type1_load(wh: Warehouse, name: str, silver: DataFrame, spec: Type1Spec,
 def _dimension(spark: SparkSession, source_dir: str, entity: str, spec: Type1Spec, name: str, cut=DEFAULT_CUT):
     configure(spark)
     wh = Warehouse.fresh(spark, name.replace(".", "-"))
-    silver = (clean_customers if entity == "customers" else clean_products)(read_drops(spark, source_dir, entity))
+    silver = CLEANING[entity](read_drops(spark, source_dir, entity))
     stored = run_type1_load(wh, name, silver.where(F.col("landed_at") < F.lit(cut)), spec)
     final = run_type1_load(wh, name, silver, spec)
     return wh, silver, stored, final
@@ -177,11 +179,9 @@ def product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return _dimension(spark, source_dir, "product", PRODUCTS, "gold.dim_products")[3]
 
 
-def final_dimension(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
-    """The dimension after one load of every drop of ``entity`` (kept in memory of the plan)."""
-    spec = CUSTOMERS if entity == "customers" else PRODUCTS
-    clean = clean_customers if entity == "customers" else clean_products
-    return load_type1(None, clean(read_drops(spark, source_dir, entity)), spec)
+def region_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold region dimension over all region drops, loaded like the customer one."""
+    return _dimension(spark, source_dir, "region", REGIONS, "gold.dim_regions")[3]
 
 
 def product_lookup(spark: SparkSession, source_dir: str, cut=DEFAULT_CUT) -> DataFrame:

@@ -165,7 +165,8 @@ def load_fact_by_file(wh: Warehouse, silver: DataFrame, customers: DataFrame, pr
     return state
 
 
-def _inputs(spark: SparkSession, source_dir: str):
+def gold_inputs(spark: SparkSession, source_dir: str):
+    """(silver orders, customer dimension, product dimension) over all drops, not yet written."""
     configure(spark)
     silver = clean_orders(read_drops(spark, source_dir, "orders"))
     customers = load_type1(None, clean_customers(read_drops(spark, source_dir, "customers")), CUSTOMERS)
@@ -175,7 +176,7 @@ def _inputs(spark: SparkSession, source_dir: str):
 
 def build_gold(spark: SparkSession, source_dir: str):
     """(fact, customer dimension, product dimension) after one gated load of every order drop."""
-    silver, customers, products = _inputs(spark, source_dir)
+    silver, customers, products = gold_inputs(spark, source_dir)
     wh = Warehouse.fresh(spark, "fact-orders")
     customers = wh.write(customers, "gold.dim_customers")
     products = wh.write(products, "gold.dim_products")
@@ -189,7 +190,7 @@ def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_orders_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold orders fact loaded one drop at a time against the dimensions of its time."""
-    silver, customers, products = _inputs(spark, source_dir)
+    silver, customers, products = gold_inputs(spark, source_dir)
     wh = Warehouse.fresh(spark, "fact-orders-by-file")
     customers = wh.write(customers, "gold.dim_customers")
     products = wh.write(products, "gold.dim_products")

@@ -39,6 +39,7 @@ STAR_DIMENSIONS = {
     "dim_payment": ("DimPaymentKey", ["payment_type"]),
     "dim_country": ("DimCountryKey", ["country"]),
 }
+REPLACE = "CREATE OR REPLACE TABLE AS SELECT"
 FACT_KEYS = ["DimCustomerKey", "DimProductKey", "DimPaymentKey", "DimCountryKey", "DimSalesKey"]
 
 
@@ -86,7 +87,7 @@ def load_sales(wh: Warehouse, feed: DataFrame, at=None, max_dates: int | None =
         dates = [r[0] for r in extract.select("order_date").distinct().orderBy("order_date").limit(max_dates).collect()]
         if dates:
             extract = extract.where(F.col("order_date") <= F.lit(dates[-1]))
-    staged = wh.write(extract.select(*FEED_COLUMNS), bronze, operation="CREATE OR REPLACE TABLE AS SELECT")
+    staged = wh.write(extract.select(*FEED_COLUMNS), bronze, operation=REPLACE)
     empty = not staged.limit(1).collect()
     if stats is not None:
         stats["mark"], stats["empty"] = mark, empty
@@ -97,7 +98,7 @@ def load_sales(wh: Warehouse, feed: DataFrame, at=None, max_dates: int | None =
     rows = enrich_sales(latest_sales(staged), at)
     if not exists:
         return wh.write(rows, silver, operation="CREATE TABLE AS SELECT")
-    return wh.write(upsert(wh.read(silver), rows, ["order_id"]), silver, operation="MERGE")
+    return wh.write(upsert(wh.read(silver), rows, ["order_id"], check=False), silver, operation="MERGE")
 
 
 def catch_up(wh: Warehouse, feed: DataFrame) -> DataFrame:
@@ -106,12 +107,15 @@ def catch_up(wh: Warehouse, feed: DataFrame) -> DataFrame:
     return load_sales(wh, feed)
 
 
-def star_dimensions(silver: DataFrame) -> dict[str, DataFrame]:
-    """The four distinct-value dimensions: every column numbered in order, NULL first."""
-    return {
-        table: assign_keys(silver.select(*cols).distinct(), cols, key).select(*cols, key)
-        for table, (key, cols) in STAR_DIMENSIONS.items()
-    }
+def star_dimension(silver: DataFrame, table: str) -> DataFrame:
+    """One distinct-value dimension: every column numbered in order, NULL first."""
+    key, cols = STAR_DIMENSIONS[table]
+    return assign_keys(silver.select(*cols).distinct(), cols, key).select(*cols, key)
+
+
+def sales_dimension(numbered: DataFrame) -> DataFrame:
+    """One row per silver sale with its descriptive columns."""
+    return numbered.select("DimSalesKey", *SALES_DIM_COLUMNS)
 
 
 def numbered_sales(silver: DataFrame) -> DataFrame:
@@ -132,26 +136,16 @@ def star_fact(numbered: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return fact.select(*FACT_KEYS, "quantity", "unit_price")
 
 
-def build_star(silver: DataFrame) -> dict[str, DataFrame]:
-    """The five star dimensions and the sales fact of one build, unwritten."""
-    star = star_dimensions(silver)
-    numbered = numbered_sales(silver)
-    star["dim_sales"] = numbered.select("DimSalesKey", *SALES_DIM_COLUMNS)
-    star["fact_sales"] = star_fact(numbered, star)
-    return star
-
-
 def write_star(wh: Warehouse, silver: DataFrame) -> dict[str, DataFrame]:
     """Rebuild and replace every star table together; returns them as stored.
 
     Dimensions are written first and the fact joins the stored ones, so no
     numbering is computed twice for the fact.
     """
-    op = "CREATE OR REPLACE TABLE AS SELECT"
-    star = {name: wh.write(df, f"gold.{name}", operation=op) for name, df in star_dimensions(silver).items()}
+    star = {name: wh.write(star_dimension(silver, name), f"gold.{name}", operation=REPLACE) for name in STAR_DIMENSIONS}
     numbered = numbered_sales(silver)
-    star["dim_sales"] = wh.write(numbered.select("DimSalesKey", *SALES_DIM_COLUMNS), "gold.dim_sales", operation=op)
-    star["fact_sales"] = wh.write(star_fact(numbered, star), "gold.fact_sales", operation=op)
+    star["dim_sales"] = wh.write(sales_dimension(numbered), "gold.dim_sales", operation=REPLACE)
+    star["fact_sales"] = wh.write(star_fact(numbered, star), "gold.fact_sales", operation=REPLACE)
     return star
 
 
@@ -229,7 +223,7 @@ def extract_after_loaded(spark: SparkSession, source_dir: str, loaded_through=dt
     feed = read_feed(spark, source_dir)
     wh.create_if_absent(enrich_sales(feed.where(F.col("order_date") <= F.lit(loaded_through))), "silver.sales")
     mark = high_water(wh.read("silver.sales"), "order_date", FIRST_MARK)
-    return wh.write(extract_since(feed, mark), "bronze.sales_extract", operation="CREATE OR REPLACE TABLE AS SELECT")
+    return wh.write(extract_since(feed, mark), "bronze.sales_extract", operation=REPLACE)
 
 
 def seed_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -257,29 +251,36 @@ def _star(spark, source_dir, label):
     return wh, silver, write_star(wh, silver)
 
 
+def _rebuilt(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """One distinct-value dimension rebuilt from silver sales and replaced, without the rest of the star."""
+    wh, silver = _silver(spark, source_dir, table)
+    return wh.write(star_dimension(silver, table), f"gold.{table}", operation=REPLACE)
+
+
 def star_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Star customer dimension rebuilt from silver sales."""
-    return _star(spark, source_dir, "star")[2]["dim_customers"]
+    return _rebuilt(spark, source_dir, "dim_customers")
 
 
 def star_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Star product dimension rebuilt from silver sales."""
-    return _star(spark, source_dir, "star")[2]["dim_products"]
+    return _rebuilt(spark, source_dir, "dim_products")
 
 
 def star_dim_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Star payment-type dimension rebuilt from silver sales."""
-    return _star(spark, source_dir, "star")[2]["dim_payment"]
+    return _rebuilt(spark, source_dir, "dim_payment")
 
 
 def star_dim_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Star country dimension rebuilt from silver sales."""
-    return _star(spark, source_dir, "star")[2]["dim_country"]
+    return _rebuilt(spark, source_dir, "dim_country")
 
 
 def star_dim_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Star sales dimension: one row per silver sale."""
-    return _star(spark, source_dir, "star")[2]["dim_sales"]
+    wh, silver = _silver(spark, source_dir, "dim_sales")
+    return wh.write(sales_dimension(numbered_sales(silver)), "gold.dim_sales", operation=REPLACE)
 
 
 def star_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -294,7 +295,8 @@ def star_unresolved(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def star_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers and products with more than one star dimension row."""
-    return conflicting_members(_star(spark, source_dir, "star")[2])
+    silver = _silver(spark, source_dir, "conflicts")[1]
+    return conflicting_members({name: silver.select(*STAR_DIMENSIONS[name][1]).distinct() for name in ("dim_customers", "dim_products")})
 
 
 def sales_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from tessera.functions.scalars import parse_date, to_cents
 from tessera.operators.dedupe import latest_per_key
 from tessera.operators.ordering import desc_last, rank_within
 from tessera.operators.quality import duplicate_keys, order_rules, quarantine, rule_counts
-from tessera.plans.facts import _inputs, build_gold, fact_orders, file_gates, load_report, resolve_order_keys, valid_orders
+from tessera.plans.dimensions import region_dimension
+from tessera.plans.facts import build_gold, fact_orders, file_gates, gold_inputs, load_report, resolve_order_keys, valid_orders
 from tessera.plans.silver import clean_orders
 from tessera.session import configure
-from tessera.sources.landed import ORDER_DROP, ORDER_DROP_V1, read_drops
+from tessera.sources.landed import ORDER_DROP, ORDER_DROP_V1, SHIPMENT_DROP, read_drops, read_source, rescue_extra
 from tessera.sources.tables import Warehouse, append_evolving, read_table
 
 TYPED_ORDERS = T.StructType(
@@ -53,14 +54,14 @@ def quarantined_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resolved_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid orders with customer and product surrogate keys; misses stay NULL."""
-    silver, customers, products = _inputs(spark, source_dir)
+    silver, customers, products = gold_inputs(spark, source_dir)
     keys = resolve_order_keys(valid_orders(silver).select("order_id", "customer_id", "product_id", "src_file", "landed_at"), customers, products)
     return keys.select("order_id", "customer_id", "product_id", "src_file", "landed_at", "DimCustomerKey", "DimProductsKey")
 
 
 def unresolved_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Input, valid and unresolved counts of one load of all orders, with the gate ratio."""
-    silver, customers, products = _inputs(spark, source_dir)
+    silver, customers, products = gold_inputs(spark, source_dir)
     r = load_report(silver, customers, products)
     schema = "input_rows long, valid_rows long, unresolved_customers long, unresolved_products long, ratio double, passed boolean"
     cols = ["input_rows", "valid_rows", "unresolved_customers", "unresolved_products", "ratio", "passed"]
@@ -69,7 +70,7 @@ def unresolved_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gate_by_file(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order drop: unresolved keys against the dimensions of its time and the gate verdict."""
-    silver, customers, products = _inputs(spark, source_dir)
+    silver, customers, products = gold_inputs(spark, source_dir)
     return file_gates(silver, customers, products)
 
 
@@ -170,13 +171,6 @@ def row_number_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return _ranked(spark, source_dir, "row_number", "row_flag", extra=("landed_at",))
 
 
-def rescue_extra(df: DataFrame, pinned: T.StructType, name: str = "_rescued_data") -> DataFrame:
-    """Keep the pinned columns and pack every other non-NULL column into JSON text."""
-    extra = [c for c in df.columns if c not in pinned.fieldNames()]
-    rescued = F.nullif(F.to_json(F.struct(*extra)), F.lit("{}")) if extra else F.lit(None).cast("string")
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in pinned.fields], rescued.alias(name))
-
-
 def rescued_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order drops under the first drop's schema, later columns rescued as JSON."""
     configure(spark)
@@ -226,3 +220,22 @@ def top_customers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFram
     # At most n rows: broadcasting them has a fixed bound.
     named = customers.select("DimCustomerKey", "customer_id").join(F.broadcast(top), "DimCustomerKey")
     return named.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "DimCustomerKey", "customer_id", "orders", "amount")
+
+
+def region_totals(fact: DataFrame, shipments: DataFrame, regions: DataFrame) -> DataFrame:
+    """Orders, units and amount per region of each order's latest shipment.
+
+    Orders without a known region form one row of NULLs. Rows are summed per
+    region id before the region names are joined.
+    """
+    sent = latest_per_key(shipments.where(F.col("order_id").isNotNull()), ["order_id"], ["landed_at", "src_file", "region_id"])
+    per_id = fact.join(sent.select("order_id", F.col("region_id").alias("_sent_to")), "order_id", "left").groupBy("_sent_to").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("quantity"), F.sum("total_amount").alias("amount"))
+    named = per_id.join(regions.select("region_id", "region_name", "country"), F.col("_sent_to") == F.col("region_id"), "left")
+    return named.groupBy("region_id", "region_name", "country").agg(*[F.sum(c).alias(c) for c in ("orders", "quantity", "amount")])
+
+
+def orders_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold orders per region they were shipped to."""
+    fact = fact_orders(spark, source_dir)
+    return region_totals(fact, read_source(spark, source_dir, "ship_drops", SHIPMENT_DROP), region_dimension(spark, source_dir))

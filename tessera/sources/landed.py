@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tessera.session import source_path
 
@@ -48,6 +48,8 @@ REGION_DROP = T.StructType(
     ]
 )
 
+SHIPMENT_DROP = T.StructType([T.StructField("order_id", T.LongType()), T.StructField("region_id", T.LongType()), *_LINEAGE])
+
 # Landed entities by bronze name, with the drop table each one comes from.
 ENTITIES = {
     "customers": ("cust_drops", CUSTOMER_DROP),
@@ -90,3 +92,11 @@ def read_drops(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
 def read_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The append-only order feed."""
     return read_source(spark, source_dir, "order_feed", ORDER_FEED)
+
+
+def rescue_extra(df: DataFrame, pinned: T.StructType, name: str = "_rescued_data") -> DataFrame:
+    """Keep the pinned columns, NULL where ``df`` lacks one, and pack every other non-NULL column into JSON text."""
+    extra = [c for c in df.columns if c not in pinned.fieldNames()]
+    rescued = F.nullif(F.to_json(F.struct(*extra)), F.lit("{}")) if extra else F.lit(None).cast("string")
+    kept = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in pinned.fields]
+    return df.select(*kept, rescued.alias(name))
