@@ -4,7 +4,8 @@ Passages are TF-IDF vectors over the benchmark's telling words. A distributed
 randomised SVD over all passages of the corpus gives a latent space, in which
 passages close to an item by cosine become candidates. A candidate counts as a
 leak when the item's words appear in order around the passage: nearly all of
-them, or most of them together with the item's answer.
+them, or most of them together with the item's answer. Unbroken copies are also
+looked up word by word, as an item of common words has no place in that space.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tessera.session import configure, source_path
+from tessera.session import configure, new_run_folder, source_path
 
 UPPER, PLAIN = string.ascii_uppercase, string.punctuation
 LEAST = 0.4
@@ -31,29 +32,42 @@ def folded_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(FOLD).split()
 
 
+def last_sentence(text: str) -> str:
+    return [s for s in text.replace("\n", " ").split(". ") if s.strip()][-1]
+
+
 @dataclass
 class Items:
-    """A bounded group of benchmark items and their telling words."""
+    """A bounded group of distinct benchmark items and their telling words."""
 
     ids: list
     words: list[list[bytes]]
     answers: list[list[bytes]]
-    terms: dict[bytes, int]
+    size: int  # number of telling words
+    terms: dict[bytes, int]  # telling words from 0 up; other words that anchor an item from -2 down
     telling: list[set[int]]  # each item's telling words
     least: list[float]  # how many of them a region must hold to be worth a closer look
     longest: int
+    anchors: np.ndarray  # by term, -1 for all other words: whether the word anchors an item
+    forms: dict[bytes, set[tuple[int, int]]]  # by anchor: its place in an item, and the item's length
+    copies: dict[tuple, list[int]]  # items by all their words
 
 
-def _items(rows: list, common: float = 0.05) -> Items:
-    """A word in more than ``common`` of the items, and in more than three, tells nothing about any of them."""
-    words = [folded_words(r.text) for r in rows]
-    answers = [folded_words(r.answer) or folded_words([s for s in r.text.replace("\n", " ").split(". ") if s.strip()][-1]) for r in rows]
+def _items(rows: list, common: set[bytes]) -> Items:
+    """Words in ``common`` tell nothing about any item; each item is anchored at the word that fewest others hold."""
+    words = [r.words.encode().split() for r in rows]
     spread = Counter(w for ws in words for w in set(ws))
-    most = max(3, common * len(rows))
-    telling = [w for w, n in spread.items() if n <= most]
-    terms = {w: i for i, w in enumerate(telling)}
-    own = [{terms[w] for w in ws if w in terms} for ws in words]
-    return Items([r.id for r in rows], words, answers, terms, own, [len(t) * LEAST for t in own], max(map(len, words)))
+    terms = {w: i for i, w in enumerate(w for w in spread if w not in common)}
+    size, forms, copies = len(terms), {}, {}
+    for i, ws in enumerate(words):
+        at = min(range(len(ws)), key=lambda k: (ws[k] in common, spread[ws[k]], -len(ws[k])))
+        forms.setdefault(ws[at], set()).add((at, len(ws)))
+        copies.setdefault(tuple(ws), []).append(i)
+        terms.setdefault(ws[at], size - len(terms) - 2)
+    anchors = np.zeros(len(terms) + 1, bool)
+    anchors[[terms[w] for w in forms]] = True
+    own = [{terms[w] for w in ws if w not in common} for ws in words]
+    return Items([r.key for r in rows], words, [r.answer.encode().split() for r in rows], size, terms, own, [len(t) * LEAST for t in own], max(map(len, words)), anchors, forms, copies)
 
 
 def common_in_order(item: list[bytes], words: list[bytes]) -> int:
@@ -75,7 +89,9 @@ def latent_space(texts: DataFrame, items: Items, rank: int, passage: int, seed:
     Each task multiplies its passages with a random matrix and the product with
     the passages again; Spark adds up the results by term.
     """
-    size = len(items.terms)
+    size = items.size
+    if not size:
+        return np.ones(0), np.zeros((0, 1))
     random = np.random.default_rng(seed).standard_normal((size, rank)).astype(np.float32)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,9 +129,23 @@ def latent_space(texts: DataFrame, items: Items, rank: int, passage: int, seed:
 
 def _leaks(words: list[bytes], items: Items, space: np.ndarray, targets: np.ndarray, passage: int, cosine: float, near: float, loose: float) -> list[tuple]:
     term = np.fromiter(map(items.terms.get, words, repeat(-1)), np.int64, len(words))
+    best = _likely(words, term, items, space, targets, passage, cosine, near, loose)
+    for at in np.flatnonzero(items.anchors[term]).tolist():
+        for before, length in items.forms[words[at]]:
+            begin = at - before
+            for item in items.copies.get(tuple(words[begin : begin + length]), ()) if begin >= 0 else ():
+                if best.get(item, (0,))[0] < 1:
+                    answer = items.answers[item]
+                    region = words[max(0, begin - passage) : begin + length + passage]
+                    best[item] = (1.0, common_in_order(answer, region) / max(1, len(answer)), None, begin)
+    return [(items.ids[i], *found) for i, found in best.items()]
+
+
+def _likely(words: list[bytes], term: np.ndarray, items: Items, space: np.ndarray, targets: np.ndarray, passage: int, cosine: float, near: float, loose: float) -> dict[int, tuple]:
+    """The items found near passages that are close to them in the latent space."""
     place = np.flatnonzero(term >= 0)
     if len(place) < 3:
-        return []
+        return {}
     half, term = passage // 2, term[place]
     chunks, starts = np.unique(place // half, return_index=True)
     sums = np.zeros((chunks[-1] + 2, space.shape[1]), np.float32)
@@ -142,13 +172,25 @@ def _leaks(words: list[bytes], items: Items, space: np.ndarray, targets: np.ndar
         told = common_in_order(answer, region) / max(1, len(answer))
         if share >= near or told >= near:
             best[item] = (share, told, float(likeness[row, item] / np.linalg.norm(sums[row])), begin)
-    return [(items.ids[i], *found) for i, found in best.items()]
+    return best
+
+
+def _folded(benchmark: DataFrame) -> DataFrame:
+    """(id, key, words, answer) of every row with words; rows of equal words and answer share the key."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            rows = [(i, folded_words(t), folded_words(a) or folded_words(last_sentence(t))) for i, t, a in zip(b["id"], b["text"], b["answer"]) if folded_words(t)]
+            yield pd.DataFrame([(i, b" ".join(t).decode(), b" ".join(a).decode()) for i, t, a in rows], columns=["id", "words", "answer"])
+
+    rows = benchmark.mapInPandas(run, f"id {dict(benchmark.dtypes)['id']}, words string, answer string")
+    return rows.withColumn("key", F.sha2(F.concat_ws("\n", "words", "answer"), 256))
 
 
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
     item_text_col: str = "text", answer_col: str | None = None, rank: int = 192, passage: int = 48, cosine: float = 0.35,
-    near: float = 0.8, loose: float = 0.6, group: int = 1000,
+    near: float = 0.8, loose: float = 0.6, group: int = 1000, common: float = 0.05,
 ) -> DataFrame:
     """(doc id, item id, words_share, answer_share, cosine, begin): every benchmark item found in a document.
 
@@ -156,37 +198,50 @@ def benchmark_leaks(
     words found in order; begin is the word where the searched region starts.
     Without an answer column, an item's last sentence is its answer. An item is
     found when words_share reaches ``near``, or ``loose`` with the answer
-    reaching ``near``. Null or wordless texts match nothing; repeated rows
-    match each for itself; other columns are ignored. Items are searched in
-    groups of at most ``group``, which bounds what each task holds.
+    reaching ``near``; an unbroken copy is always found, however short or common
+    its words, with a null cosine if only its words gave it away. A word in more
+    than ``common`` of the distinct item texts, and in more than three, tells
+    nothing about any of them. Null or wordless texts match nothing; repeated
+    rows are searched once and match each for itself; other columns are ignored.
+    Distinct items are searched in groups of at most ``group``, which bounds
+    what each task holds.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kinds = dict(docs.dtypes)[id_col], dict(benchmark.dtypes)[item_id_col]
-    schema = f"{id_col} {kinds[0]}, {item_id_col} {kinds[1]}, words_share double, answer_share double, cosine double, begin long"
+    kind = dict(docs.dtypes)[id_col]
+    schema = f"{id_col} {kind}, key string, words_share double, answer_share double, cosine double, begin long"
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
-    wanted = benchmark.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text"), answer.alias("answer")).where(F.col("text").rlike(r"[^\s\p{Punct}]"))
+    folder = new_run_folder(spark, "benchmark")
+    _folded(benchmark.select(F.col(item_id_col).alias("id"), F.col(item_text_col).alias("text"), answer.alias("answer"))).write.parquet(folder)
+    items = spark.read.parquet(folder)
+    wanted = items.select("key", "words", "answer").distinct()
+    texts_of_items = items.select("words").distinct()
+    most = max(3, common * texts_of_items.count())
+    spread = texts_of_items.select(F.explode(F.array_distinct(F.split("words", " "))).alias("word")).groupBy("word").count()
+    widespread = {r.word.encode() for r in spread.where(F.col("count") > most).toLocalIterator()}
 
     def search(rows: list) -> DataFrame:
-        items = _items(rows)
+        items = _items(rows, widespread)
         idf, basis = latent_space(texts.select("text"), items, rank, passage)
         space = (idf[:, None] * basis).astype(np.float32)
-        targets = np.array([sum((space[items.terms[w]] for w in ws if w in items.terms), np.zeros(space.shape[1], np.float32)) for ws in items.words])
+        targets = np.array([sum((space[items.terms[w]] for w in ws if w not in widespread), np.zeros(space.shape[1], np.float32)) for ws in items.words])
         targets /= np.maximum(np.linalg.norm(targets, axis=1), 1e-12)[:, None]
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for b in batches:
                 found = [(i, *leak) for i, t in zip(b["id"], b["text"]) for leak in _leaks(folded_words(t), items, space, targets, passage, cosine, near, loose)]
-                yield pd.DataFrame(found, columns=[id_col, item_id_col, "words_share", "answer_share", "cosine", "begin"])
+                yield pd.DataFrame(found, columns=[id_col, "key", "words_share", "answer_share", "cosine", "begin"])
 
         return texts.mapInPandas(run, schema)
 
     found, rows = spark.createDataFrame([], schema), []
-    for row in wanted.toLocalIterator():
+    for row in wanted.orderBy("key").toLocalIterator():
         rows.append(row)
         if len(rows) == group:
             found, rows = found.union(search(rows)), []
-    return found.union(search(rows)) if rows else found
+    if rows:
+        found = found.union(search(rows))
+    return found.join(items.select("key", F.col("id").alias(item_id_col)), "key").select(id_col, item_id_col, "words_share", "answer_share", "cosine", "begin")
 
 
 def document_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -97,3 +97,18 @@ def test_leaks_are_found_also_when_reworded(spark):
     found = benchmark_leaks(spark.createDataFrame(docs, DOCS), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(200, 0), (201, 1)}
     assert benchmark_leaks(spark.createDataFrame([], DOCS), benchmark).collect() == []
+
+
+def test_repeated_common_and_short_items_are_found(spark):
+    rng = random.Random(4)
+    often = made_up_text(rng, 30)
+    items = [(i, often if i % 2 else often.upper()) for i in range(6)]  # six rows of one text
+    items += [(10 + i, f"what is the capital of {'abcdefgh'[i]}") for i in range(8)] + [(20, "Two words"), (21, "the capital of")]
+    items += [(30 + i, made_up_text(rng, 30)) for i in range(20)]
+    docs = [(1, f"{made_up_text(rng, 60)} {often} {made_up_text(rng, 60)}", None, 0), (2, "So: what is the capital of C?", None, 0), (3, "two, words", None, 0), (4, "words two", None, 0)]
+    table, benchmark = spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")
+    expected = {(1, i) for i in range(6)} | {(2, 12), (2, 21), (3, 20)}
+    for group in (1000, 7):
+        found = [(r.doc_id, r.item_id) for r in benchmark_leaks(table, benchmark, group=group).collect()]
+        assert len(found) == len(expected) and set(found) == expected
+    assert [r.item_id for r in benchmark_leaks(table, benchmark.where("item_id = 20")).collect()] == [20]
