@@ -63,6 +63,25 @@ def test_surrogates_keep_kind_format_and_coreference(spark):
     assert [out[i].text for i in (2, 3, 4)] == [None, "", "nothing here in 2024"]
 
 
+# Made-up people and phone numbers.
+@pytest.mark.parametrize("kind, mention", [("person", p) for p in (
+    "Olivia Brown", "John McDonald", "John O'Brien", "Anna-Lena van der Berg", "Mary Ann Smith-Jones", "John F. Miller", "Ольга Иванова", "Ελένη Παππά",
+)] + [("phone", p) for p in (
+    "+14155550123", "+49 30 1234567", "01 23 45 67 89", "+44 (0)20 7946 0958", "0049 30 1234567", "030/1234567", "(415)555-0123", "+33.1.23.45.67.89", "8 (916) 123-45-67",
+)])
+def test_people_and_phone_numbers_of_many_forms_are_found(kind, mention):
+    text = f"Then {mention} 190.137.223.204 and more"
+    assert [(text[i:j], k) for i, j, k in pii_surrogates.entities(text)] == [(mention, kind), ("190.137.223.204", "ip")]
+    new = pii_surrogates.surrogate(KEY, kind, mention)[1]
+    assert new != mention and re.sub(r"\w", "", new.partition(" ")[2]) == re.sub(r"\w", "", mention.partition(" ")[2])
+
+
+def test_other_numbers_and_words_are_no_personal_data():
+    text = "On 01.02.2024 12:30 or 2024-01-02, 03/04/2024 10 of 1,234,567 (0.123456789) at Apache License, Version 2.0; New York, 1990-2024"
+    assert pii_surrogates.entities(text) == []
+    assert len(pii_surrogates.GROUP) == sum(map(len, pii_surrogates.NAMES.values()))
+
+
 def test_every_unit_is_packed_once(spark):
     texts = ["a" * n for n in (0, 1, 99, 100, 101, 250, 1000)] + [None, "é" * 60, "a" * 99]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n int")
