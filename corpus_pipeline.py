@@ -3,6 +3,8 @@
 Each stage takes (spark, docs, folder of source tables) and returns the
 documents it keeps, with the columns of ``docs``; the last returns training
 sequences. Every stage's result is written to the shared folder and read again.
+``docs`` must be read from Parquet files: a row's place in them tells it from
+others with the same id or none.
 """
 
 from __future__ import annotations
@@ -15,6 +17,15 @@ from tessera.session import configure, new_run_folder, source_path
 TOXIC = 0.3
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, the same each time the files are read: the number of the file and the row's place in it."""
+    placed = docs.select("*", F.col("_metadata.file_path").alias("row_file"), F.col("_metadata.row_index").alias("row_key"))
+    files = sorted(r.row_file for r in placed.select("row_file").distinct().toLocalIterator())
+    numbers = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)))), "row_file string, file_number long")
+    key = F.shiftleft("file_number", 40) + F.col("row_key")
+    return placed.join(F.broadcast(numbers), "row_file").select(*docs.columns, key.alias("row_key"))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents scored as toxic by a model of the labelled ones."""
     configure(spark)
@@ -23,17 +34,21 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the lowest id of each near-duplicate group; rows without an id stay."""
+    """Keeps one row of each near-duplicate group: that with the lowest id, and of equal ids the first; null ids come last."""
     configure(spark)
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    groups = simhash.near_duplicate_groups(keyed, "row_key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
+    """Drops rows that hold a benchmark item."""
     configure(spark)
-    leaks = latent_decontamination.benchmark_leaks(docs, spark.read.parquet(source_path(sf_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    leaks = latent_decontamination.benchmark_leaks(keyed, spark.read.parquet(source_path(sf_dir, "benchmark")), "row_key")
+    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def with_surrogates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
