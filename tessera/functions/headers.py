@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame
 
 # Characters turned into '_' and characters deleted, as the cleaning rule states.
 REPLACED_BY_UNDERSCORE = " -/"
@@ -19,13 +19,6 @@ def clean_header(name: str) -> str:
     return out
 
 
-def clean_header_column(raw: Column) -> Column:
-    """The same rule as :func:`clean_header`, as a Spark expression."""
-    stripped = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    underscored = F.translate(stripped, REPLACED_BY_UNDERSCORE, "___")
-    return F.translate(underscored, DELETED, "")
-
-
 def clean_headers(names: list[str]) -> list[str]:
     """Clean every name; raise ``ValueError`` when two names clean to one."""
     cleaned = [clean_header(n) for n in names]

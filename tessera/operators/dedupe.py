@@ -18,8 +18,3 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     ranked = [c for c in order if c not in keys] + rest
     picked = df.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias("_latest"))
     return picked.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in ranked]).select(*df.columns)
-
-
-def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Distinct over all selected columns, NULL equal to NULL."""
-    return (df.select(*cols) if cols else df).distinct()

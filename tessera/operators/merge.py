@@ -75,8 +75,3 @@ def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) ->
     """Set columns on rows where ``cond`` is true; NULL conditions change nothing."""
     hit = F.coalesce(cond, F.lit(False))
     return df.withColumns({c: F.when(hit, v.cast(df.schema[c].dataType)).otherwise(F.col(c)) for c, v in assignments.items()})
-
-
-def create_or_merge(current: DataFrame | None, source: DataFrame, keys: list[str], check: bool = True) -> DataFrame:
-    """The first load is the source itself; later loads upsert into the current state."""
-    return source if current is None else upsert(current, source, keys, check=check)

@@ -18,18 +18,15 @@ def as_of(changes: DataFrame, keys: list[str], version: int, version_col: str =
     return latest_per_key(upto, keys, [version_col])
 
 
-def history(changes: DataFrame, keys: list[str], inserted_ops=("INSERT", "WRITE"), version_col: str = "version") -> DataFrame:
-    """One row per version: operation, time and counts of inserted and updated rows."""
-    return (
-        changes.groupBy(version_col)
-        .agg(
-            F.max("operation").alias("operation"),
-            F.max("changed_at").alias("changed_at"),
-            F.count_if(F.col("row_op") == "INSERT").alias("rows_inserted"),
-            F.count_if(F.col("row_op") == "UPDATE").alias("rows_updated"),
-        )
-        .orderBy(version_col)
-    )
+def bag_difference(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Rows that two tables hold a different number of times, NULL equal to NULL.
+
+    ``change`` is 'added' if ``newer`` holds more copies, else 'removed';
+    ``copies`` is the difference. Removing and adding them turns ``older`` into ``newer``.
+    """
+    sides = older.withColumn("_n", F.lit(-1)).unionByName(newer.withColumn("_n", F.lit(1)))
+    counts = sides.groupBy(*older.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    return counts.select(*older.columns, F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change"), F.abs("_n").alias("copies"))
 
 
 def table_detail(df: DataFrame) -> DataFrame:

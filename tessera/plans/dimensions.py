@@ -5,9 +5,9 @@ keyed by natural key; attributes come from the latest delivery; a stored
 member keeps its surrogate key and ``create_date`` forever; new members are
 numbered from the stored maximum key plus one, ordered by the first file
 holding them and then by natural key; every member's ``update_date`` becomes
-the load time. Files of one load are applied together in one grouped
-aggregation, which gives the same dimension as applying them one at a time
-in landing order, so a catch-up after downtime costs one pass, not one per file.
+the load time. ``run_type1_load`` keeps a stored dimension current, one landed
+file at a time; ``load_type1`` works out the same dimension from many files in
+one pass, for jobs that only read it.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tessera.operators.keys import assign_keys
-from tessera.plans.silver import clean_customers, clean_products, clean_regions
+from tessera.plans.silver import clean_customers, clean_products, refresh_silver
 from tessera.session import configure
 from tessera.sources.landed import read_drops
-from tessera.sources.tables import Warehouse
+from tessera.sources.loads import loaded, pending, queue, record
+from tessera.sources.tables import KeyedTable, Warehouse
 
 # The cut between the stored dimension and an incoming load in the
 # lookup, split and key-stability jobs.
@@ -58,7 +59,7 @@ PRODUCTS = Type1Spec(
     ("price", "product_name", "category"),
 )
 REGIONS = Type1Spec("region_id", "DimRegionKey", ("region_name", "country", "src_file", "landed_at"), ("region_name", "country"))
-CLEANING = {"customers": clean_customers, "product": clean_products, "region": clean_regions}
+CLEANING = {"customers": clean_customers, "product": clean_products}
 
 
 def latest_micros(df: DataFrame, column: str) -> int | None:
@@ -121,67 +122,80 @@ def load_type1(current: DataFrame | None, batch: DataFrame, spec: Type1Spec, at=
 
 def _empty(batch: DataFrame, spec: Type1Spec) -> DataFrame:
     """A dimension with no rows, typed from the source."""
-    types = {f.name: f.dataType for f in batch.schema.fields}
     cols = [F.lit(None).cast("long").alias(spec.key_name), F.col(spec.natural_key)]
     cols += [F.col(a) for a in spec.attributes]
     cols += [F.lit(None).cast("timestamp").alias("create_date"), F.lit(None).cast("timestamp").alias("update_date")]
-    del types
     return batch.select(*cols).limit(0)
 
 
-def pending_files(wh: Warehouse, loads: str, silver: DataFrame) -> DataFrame:
-    """Silver rows of files not yet applied, by the table's load log."""
-    if not wh.appended_exists(loads):
-        return silver
-    done = wh.read_appended(loads).select("src_file").distinct()
-    return silver.join(done, "src_file", "left_anti").select(*silver.columns)
+def dimension_table(wh: Warehouse, name: str, silver: DataFrame, spec: Type1Spec, span: int = 1_000_000) -> KeyedTable:
+    """The stored members, without ``update_date``: every load renews it for all members, so it is kept once, in the load log."""
+    types = {f.name: f.dataType for f in silver.schema.fields} | {spec.key_name: T.LongType(), "create_date": T.TimestampType()}
+    schema = T.StructType([T.StructField(c, types[c]) for c in spec.columns if c != "update_date"])
+    return KeyedTable(wh.spark, wh.path(name), schema, spec.natural_key, span)
 
 
-def run_type1_load(wh: Warehouse, name: str, silver: DataFrame, spec: Type1Spec, at=None) -> DataFrame:
-    """One load of a type-1 dimension table: create on first load, else merge.
+def read_dimension(wh: Warehouse, name: str, silver: DataFrame, spec: Type1Spec) -> DataFrame:
+    """A stored dimension with the time of its latest load."""
+    log = loaded(wh, name)
+    latest = None if log is None else latest_micros(log, "landed_at")
+    updated = F.timestamp_micros(F.lit(latest)) if latest is not None else F.lit(None).cast("timestamp")
+    return dimension_table(wh, name, silver, spec).read().withColumn("update_date", updated).select(*spec.columns)
 
-    Only files missing from the load log are applied. The new state is
-    committed before the files are logged, and reapplying a file gives the
-    same state, so a load interrupted between the two steps is safe to rerun.
+
+def run_type1_load(wh: Warehouse, name: str, silver: DataFrame, spec: Type1Spec) -> DataFrame:
+    """Load every file that the dimension's log lacks, one at a time in landing order; returns the dimension.
+
+    A file's members are merged into the key ranges they fall into. Stored
+    members keep their key and create date; new ones are numbered by natural key
+    after the highest key so far. A load that stopped
+    before it was logged is repeated: members it stored already keep their keys.
     """
-    loads = f"{name}_loads"
-    batch = pending_files(wh, loads, silver)
-    current = wh.read(name) if wh.exists(name) else None
-    files = batch.groupBy("src_file").agg(F.max("landed_at").alias("landed_at"))
-    if not files.limit(1).collect():
-        return current if current is not None else wh.write(_empty(silver, spec), name)
-    state = load_type1(current, batch, spec, at=at)
-    out = wh.write(state, name, operation="WRITE" if current is None else "MERGE")
-    wh.append(files.withColumn("loaded_at", F.current_timestamp()), loads)
-    return out
-
-
-def _dimension(spark: SparkSession, source_dir: str, entity: str, spec: Type1Spec, name: str, cut=DEFAULT_CUT):
+    table, (nk, key) = dimension_table(wh, name, silver, spec), (spec.natural_key, spec.key_name)
+    waiting = queue(pending(wh, name, silver), F.collect_set(F.when(F.col(nk).isNotNull(), table.range_of())).alias("folders"))
+    top = table.read().agg(F.max(key)).first()[0] or 0 if waiting else 0
+    newest = F.struct(*[F.col(c) for c in spec.ranked]).alias("newest")
+    for file in waiting:
+        incoming = silver.where((F.col("src_file") == file.src_file) & F.col(nk).isNotNull()).select(
+            nk, newest, F.lit(None).cast("long").alias(key), F.lit(None).cast("timestamp").alias("create_date"))
+        stored = table.stored(file.folders).select(nk, newest, key, "create_date")
+        members = incoming.unionByName(stored).groupBy(nk).agg(F.max("newest").alias("newest"), F.max(key).alias(key), F.max("create_date").alias("create_date"))
+        fresh, top = table.numbered(members.where(F.col(key).isNull()).drop(key), key, top)
+        state = members.where(F.col(key).isNotNull()).unionByName(fresh.withColumn("create_date", F.col("newest.landed_at")))
+        table.replace(state.select(nk, key, "create_date", *[F.col(f"newest.{a}").alias(a) for a in spec.attributes]))
+        record(wh, name, [file])
+    return read_dimension(wh, name, silver, spec)
+
+
+def _dimension(spark: SparkSession, source_dir: str, entity: str, spec: Type1Spec) -> DataFrame:
     configure(spark)
-    wh = Warehouse.fresh(spark, name.replace(".", "-"))
-    silver = CLEANING[entity](read_drops(spark, source_dir, entity))
-    stored = run_type1_load(wh, name, silver.where(F.col("landed_at") < F.lit(cut)), spec)
-    final = run_type1_load(wh, name, silver, spec)
-    return wh, silver, stored, final
+    wh = Warehouse.fresh(spark, f"dim-{entity}")
+    silver = refresh_silver(wh, entity, read_drops(spark, source_dir, entity))
+    return run_type1_load(wh, f"gold.dim_{entity}", silver, spec)
 
 
 def customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold customer dimension over all customer drops.
-
-    Loaded as a first load of the drops before the cut, then one merge of the
-    rest; the result equals loading each drop in landing order.
-    """
-    return _dimension(spark, source_dir, "customers", CUSTOMERS, "gold.dim_customers")[3]
+    """Gold customer dimension, loaded one drop at a time."""
+    return _dimension(spark, source_dir, "customers", CUSTOMERS)
 
 
 def product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold product dimension over all product drops, loaded like the customer one."""
-    return _dimension(spark, source_dir, "product", PRODUCTS, "gold.dim_products")[3]
+    """Gold product dimension, loaded one drop at a time."""
+    return _dimension(spark, source_dir, "product", PRODUCTS)
 
 
 def region_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gold region dimension over all region drops, loaded like the customer one."""
-    return _dimension(spark, source_dir, "region", REGIONS, "gold.dim_regions")[3]
+    """Gold region dimension, loaded one drop at a time."""
+    return _dimension(spark, source_dir, "region", REGIONS)
+
+
+def _stored_before(spark: SparkSession, source_dir: str, entity: str, spec: Type1Spec, cut) -> tuple[DataFrame, DataFrame]:
+    """(the dimension over drops landed before ``cut``, natural ids landed since), the dimension built in one load."""
+    configure(spark)
+    silver = CLEANING[entity](read_drops(spark, source_dir, entity))
+    wh = Warehouse.fresh(spark, f"{entity}-before")
+    stored = wh.write(load_type1(None, silver.where(F.col("landed_at") < F.lit(cut)), spec), f"gold.dim_{entity}")
+    return stored, silver.where((F.col("landed_at") >= F.lit(cut)) & F.col(spec.natural_key).isNotNull()).select(spec.natural_key).distinct()
 
 
 def product_lookup(spark: SparkSession, source_dir: str, cut=DEFAULT_CUT) -> DataFrame:
@@ -190,21 +204,13 @@ def product_lookup(spark: SparkSession, source_dir: str, cut=DEFAULT_CUT) -> Dat
     Stored: the dimension over drops landed before ``cut``. Incoming: distinct
     product ids landed at or after it; ids not stored get NULLs.
     """
-    configure(spark)
-    wh = Warehouse.fresh(spark, "product-lookup")
-    silver = clean_products(read_drops(spark, source_dir, "product"))
-    stored = run_type1_load(wh, "gold.dim_products", silver.where(F.col("landed_at") < F.lit(cut)), PRODUCTS)
-    incoming = silver.where((F.col("landed_at") >= F.lit(cut)) & F.col("product_id").isNotNull()).select("product_id").distinct()
+    stored, incoming = _stored_before(spark, source_dir, "product", PRODUCTS, cut)
     return incoming.join(stored.select("product_id", "DimProductsKey", "create_date", "update_date"), "product_id", "left")
 
 
 def customer_split(spark: SparkSession, source_dir: str, cut=DEFAULT_CUT) -> DataFrame:
     """Incoming customer members marked new or existing, with stored key and create date."""
-    configure(spark)
-    wh = Warehouse.fresh(spark, "customer-split")
-    silver = clean_customers(read_drops(spark, source_dir, "customers"))
-    stored = run_type1_load(wh, "gold.dim_customers", silver.where(F.col("landed_at") < F.lit(cut)), CUSTOMERS)
-    incoming = silver.where((F.col("landed_at") >= F.lit(cut)) & F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    stored, incoming = _stored_before(spark, source_dir, "customers", CUSTOMERS, cut)
     return incoming.join(stored.select("customer_id", "DimCustomerKey", "create_date"), "customer_id", "left").select(
         "customer_id", F.col("DimCustomerKey").isNull().alias("is_new"), "DimCustomerKey", "create_date"
     )
@@ -215,20 +221,18 @@ def new_member_keys(spark: SparkSession, source_dir: str, cut=DEFAULT_CUT) -> Da
 
     Keys run consecutively from the stored maximum plus one, in customer id order.
     """
-    configure(spark)
-    wh = Warehouse.fresh(spark, "new-member-keys")
-    silver = clean_customers(read_drops(spark, source_dir, "customers"))
-    stored = run_type1_load(wh, "gold.dim_customers", silver.where(F.col("landed_at") < F.lit(cut)), CUSTOMERS)
+    stored, incoming = _stored_before(spark, source_dir, "customers", CUSTOMERS, cut)
     top = stored.agg(F.max("DimCustomerKey").alias("m")).first()["m"] or 0
-    incoming = silver.where((F.col("landed_at") >= F.lit(cut)) & F.col("customer_id").isNotNull()).select("customer_id").distinct()
     fresh = incoming.join(stored.select("customer_id"), "customer_id", "left_anti")
     return assign_keys(fresh, ["customer_id"], "DimCustomerKey", start=int(top)).select("customer_id", "DimCustomerKey")
 
 
 def key_stability(spark: SparkSession, source_dir: str, cut=DEFAULT_CUT) -> DataFrame:
     """Customers whose key given before ``cut`` changed or vanished after later loads."""
-    _, _, stored, final = _dimension(spark, source_dir, "customers", CUSTOMERS, "gold.dim_customers", cut)
-    before = stored.select("customer_id", F.col("DimCustomerKey").alias("key_before"))
-    after = final.select("customer_id", F.col("DimCustomerKey").alias("key_after"))
-    joined = before.join(after, "customer_id", "left")
-    return joined.where(F.col("key_after").isNull() | (F.col("key_before") != F.col("key_after")))
+    configure(spark)
+    wh, name = Warehouse.fresh(spark, "key-stability"), "gold.dim_customers"
+    silver = refresh_silver(wh, "customers", read_drops(spark, source_dir, "customers"))
+    early = run_type1_load(wh, name, silver.where(F.col("landed_at") < F.lit(cut)), CUSTOMERS)
+    before = wh.write(early.select("customer_id", F.col("DimCustomerKey").alias("key_before")), "audit.keys_before")
+    after = run_type1_load(wh, name, silver, CUSTOMERS).select("customer_id", F.col("DimCustomerKey").alias("key_after"))
+    return before.join(after, "customer_id", "left").where(F.col("key_after").isNull() | (F.col("key_before") != F.col("key_after")))

@@ -1,11 +1,9 @@
 """The order feed flow: high-water extraction, silver sales upsert, star rebuild.
 
 Each load takes feed rows strictly after the latest ``order_date`` already in
-silver, replaces the bronze extract with them, keeps one row per order and
-merges on ``order_id``. Loading several pending dates in one run gives the same
-silver table as one run per date, because a later date's row replaces an
-earlier one either way; ``max_dates`` bounds a run when one run per date is
-wanted. The star is rebuilt from silver: four distinct-value dimensions and
+silver, replaces the bronze extract with them, and merges them on ``order_id``
+date by date. Silver lies in folders by order id, so a date rewrites only those
+that its orders fall into. The star is rebuilt from silver: four distinct-value dimensions and
 one row-per-sale dimension, all numbered by range-partitioned ordering, and a
 fact of five surrogate keys.
 """
@@ -22,7 +20,7 @@ from tessera.operators.keys import assign_keys, high_water
 from tessera.operators.merge import AmbiguousMergeError, upsert
 from tessera.session import configure
 from tessera.sources.landed import ORDER_FEED, read_feed
-from tessera.sources.tables import Warehouse
+from tessera.sources.tables import KeyedTable, Warehouse
 
 FIRST_MARK = dt.date(1000, 1, 1)
 FEED_COLUMNS = [f.name for f in ORDER_FEED.fields]
@@ -39,7 +37,6 @@ STAR_DIMENSIONS = {
     "dim_payment": ("DimPaymentKey", ["payment_type"]),
     "dim_country": ("DimCountryKey", ["country"]),
 }
-REPLACE = "CREATE OR REPLACE TABLE AS SELECT"
 FACT_KEYS = ["DimCustomerKey", "DimProductKey", "DimPaymentKey", "DimCountryKey", "DimSalesKey"]
 
 
@@ -54,57 +51,55 @@ def enrich_sales(df: DataFrame, at=None) -> DataFrame:
     return stamp(df.withColumn("upper_name", upper_name("customer_name")), "processed_date", at)
 
 
+def tied_sales(rows: DataFrame, each_date: bool = True) -> DataFrame:
+    """(order_id, order_date) of orders whose latest rows differ but share both dates; a NULL ``last_updated`` is the lowest.
+
+    A merge could take either row. Without ``each_date`` only an order's latest date counts.
+    """
+    tiers = rows.select(*FEED_COLUMNS).distinct().groupBy("order_id", "order_date", "last_updated").agg(F.count(F.lit(1)).alias("_n"))
+    group = ["order_id", "order_date"] if each_date else ["order_id"]
+    top = tiers.groupBy(*group).agg(F.max(F.struct("order_date", "last_updated", "_n")).alias("_top"))
+    return top.where("_top._n > 1").select("order_id", "_top.order_date")
+
+
 def latest_sales(df: DataFrame, each_date: bool = True) -> DataFrame:
     """One row per order: greatest ``order_date``, then ``last_updated``.
 
-    Exact repeats collapse. Two different rows tied on both dates for one
-    order raise :class:`AmbiguousMergeError`, as the merge of a run holding
-    both would be ambiguous; a NULL ``last_updated`` is the lowest. Without
-    ``each_date`` only an order's latest date counts, as in a single merge.
+    Exact repeats collapse. A tie by :func:`tied_sales` raises :class:`AmbiguousMergeError`.
     """
-    rows = df.select(*FEED_COLUMNS).distinct()
-    tiers = rows.groupBy("order_id", "order_date", "last_updated").agg(F.count(F.lit(1)).alias("_n"))
-    group = ["order_id", "order_date"] if each_date else ["order_id"]
-    top = tiers.groupBy(*group).agg(F.max(F.struct("order_date", "last_updated", "_n")).alias("_top")).select("order_id", "_top._n")
-    tied = top.where(F.col("_n") > 1).limit(1).collect()
+    tied = tied_sales(df, each_date).limit(1).collect()
     if tied:
-        raise AmbiguousMergeError(f"order {tied[0]['order_id']} has different rows with the same dates")
-    return latest_per_key(rows, ["order_id"], ["order_date", "last_updated"])
+        raise AmbiguousMergeError(f"order {tied[0].order_id} has different rows with the same dates")
+    return latest_per_key(df.select(*FEED_COLUMNS), ["order_id"], ["order_date", "last_updated"])
+
+
+def sales_table(wh: Warehouse, span: int = 1_000_000) -> KeyedTable:
+    """Silver sales: one enriched row for each order."""
+    return KeyedTable(wh.spark, wh.path("silver.sales"), enrich_sales(wh.spark.createDataFrame([], ORDER_FEED)).schema, "order_id", span)
 
 
-def load_sales(wh: Warehouse, feed: DataFrame, at=None, max_dates: int | None = None,
-               silver: str = "silver.sales", bronze: str = "bronze.sales_extract", stats: dict | None = None) -> DataFrame:
-    """One run of the silver sales load; returns the silver table.
+def load_sales(wh: Warehouse, feed: DataFrame, at_once: int | None = None, check: bool = True) -> int:
+    """Merge feed rows later than silver's latest date into silver sales; returns the number of merges.
 
-    The mark is read from silver (the first load takes everything); bronze is
-    replaced by the extract; silver is created when absent, else merged. An
-    empty extract leaves silver, and so the mark, unchanged.
+    The extract replaces bronze, in folders by date. Each date is merged on its
+    own if ``at_once`` is 1; more at once, or all, give the same table in fewer
+    steps. An ambiguous date stops the load once all earlier ones are merged;
+    without ``check`` the greater of its rows is taken. Every merge has one load
+    time. Without new rows nothing changes, and the next load finds the same mark.
     """
-    exists = wh.exists(silver)
-    mark = high_water(wh.read(silver), "order_date", FIRST_MARK) if exists else FIRST_MARK
-    extract = extract_since(feed, mark)
-    if max_dates is not None:
-        dates = [r[0] for r in extract.select("order_date").distinct().orderBy("order_date").limit(max_dates).collect()]
-        if dates:
-            extract = extract.where(F.col("order_date") <= F.lit(dates[-1]))
-    staged = wh.write(extract.select(*FEED_COLUMNS), bronze, operation=REPLACE)
-    empty = not staged.limit(1).collect()
-    if stats is not None:
-        stats["mark"], stats["empty"] = mark, empty
-    if empty:
-        return wh.read(silver) if exists else wh.write(enrich_sales(staged, at), silver)
-    if at is None:
-        at = dt.datetime.now(dt.timezone.utc)
-    rows = enrich_sales(latest_sales(staged), at)
-    if not exists:
-        return wh.write(rows, silver, operation="CREATE TABLE AS SELECT")
-    return wh.write(upsert(wh.read(silver), rows, ["order_id"], check=False), silver, operation="MERGE")
-
-
-def catch_up(wh: Warehouse, feed: DataFrame) -> DataFrame:
-    """Seed silver from the earliest date, then load every later date in one run."""
-    load_sales(wh, feed, max_dates=1)
-    return load_sales(wh, feed)
+    silver = sales_table(wh)
+    extract = wh.write(extract_since(feed, high_water(silver.read(), "order_date", FIRST_MARK)).select(*FEED_COLUMNS), "bronze.sales_extract", partition_by=["order_date"])
+    waiting = extract.groupBy("order_date").agg(F.collect_set(silver.range_of()).alias("folders")).orderBy("order_date").collect()
+    tied = tied_sales(extract).agg(F.min_by("order_id", "order_date").alias("order_id"), F.min("order_date").alias("order_date")).first() if check and waiting else None
+    clear = [w for w in waiting if not (tied and tied.order_date) or w.order_date < tied.order_date]
+    groups = [clear[i : i + (at_once or len(clear))] for i in range(0, len(clear), at_once or max(len(clear), 1))]
+    for group in groups:
+        rows = extract.where(F.col("order_date").between(group[0].order_date, group[-1].order_date))
+        stamped = enrich_sales(rows, dt.datetime.now(dt.timezone.utc))
+        silver.merge(stamped, ["order_date", "last_updated"], ranges=sorted({f for day in group for f in day.folders}))
+    if len(clear) < len(waiting):
+        raise AmbiguousMergeError(f"order {tied.order_id} has different rows with the same dates")
+    return len(groups)
 
 
 def star_dimension(silver: DataFrame, table: str) -> DataFrame:
@@ -142,10 +137,10 @@ def write_star(wh: Warehouse, silver: DataFrame) -> dict[str, DataFrame]:
     Dimensions are written first and the fact joins the stored ones, so no
     numbering is computed twice for the fact.
     """
-    star = {name: wh.write(star_dimension(silver, name), f"gold.{name}", operation=REPLACE) for name in STAR_DIMENSIONS}
+    star = {name: wh.write(star_dimension(silver, name), f"gold.{name}") for name in STAR_DIMENSIONS}
     numbered = numbered_sales(silver)
-    star["dim_sales"] = wh.write(sales_dimension(numbered), "gold.dim_sales", operation=REPLACE)
-    star["fact_sales"] = wh.write(star_fact(numbered, star), "gold.fact_sales", operation=REPLACE)
+    star["dim_sales"] = wh.write(sales_dimension(numbered), "gold.dim_sales")
+    star["fact_sales"] = wh.write(star_fact(numbered, star), "gold.fact_sales")
     return star
 
 
@@ -196,15 +191,16 @@ def corrections(feed: DataFrame) -> DataFrame:
 
 # ---- jobs over a folder of source tables ------------------------------------
 
-def _silver(spark: SparkSession, source_dir: str, label: str):
+def _silver(spark: SparkSession, source_dir: str, label: str, at_once: int | None = None):
     configure(spark)
     wh = Warehouse.fresh(spark, label)
-    return wh, catch_up(wh, read_feed(spark, source_dir))
+    load_sales(wh, read_feed(spark, source_dir), at_once)
+    return wh, sales_table(wh).read()
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver sales after loading the whole feed: one row per order, latest correction."""
-    return _silver(spark, source_dir, "silver-sales")[1]
+    """Silver sales after loading the feed date by date: one row per order, latest correction."""
+    return _silver(spark, source_dir, "silver-sales", at_once=1)[1]
 
 
 def high_water_mark(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,13 +213,13 @@ def high_water_mark(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_after_loaded(spark: SparkSession, source_dir: str, loaded_through=dt.date(2024, 10, 1)) -> DataFrame:
-    """Bronze extract of a run whose silver holds the feed through ``loaded_through``."""
+    """Bronze extract, in folders by date, of a run after the dates up to ``loaded_through`` were loaded."""
     configure(spark)
     wh = Warehouse.fresh(spark, "extract")
     feed = read_feed(spark, source_dir)
-    wh.create_if_absent(enrich_sales(feed.where(F.col("order_date") <= F.lit(loaded_through))), "silver.sales")
-    mark = high_water(wh.read("silver.sales"), "order_date", FIRST_MARK)
-    return wh.write(extract_since(feed, mark), "bronze.sales_extract", operation=REPLACE)
+    dates = wh.write(feed.where(F.col("order_date") <= F.lit(loaded_through)).groupBy("order_date").count(), "silver.sales_dates")
+    extract = extract_since(feed, high_water(dates, "order_date", FIRST_MARK))
+    return wh.write(extract, "bronze.sales_extract", partition_by=["order_date"])
 
 
 def seed_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,7 +250,7 @@ def _star(spark, source_dir, label):
 def _rebuilt(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """One distinct-value dimension rebuilt from silver sales and replaced, without the rest of the star."""
     wh, silver = _silver(spark, source_dir, table)
-    return wh.write(star_dimension(silver, table), f"gold.{table}", operation=REPLACE)
+    return wh.write(star_dimension(silver, table), f"gold.{table}")
 
 
 def star_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -280,7 +276,7 @@ def star_dim_country(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_dim_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Star sales dimension: one row per silver sale."""
     wh, silver = _silver(spark, source_dir, "dim_sales")
-    return wh.write(sales_dimension(numbered_sales(silver)), "gold.dim_sales", operation=REPLACE)
+    return wh.write(sales_dimension(numbered_sales(silver)), "gold.dim_sales")
 
 
 def star_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -311,20 +307,17 @@ def corrections_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_flow(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole feed flow: seed, catch-up, an idle load, star rebuilds, the sales report.
+    """The whole feed flow: a catch-up load, an idle load, star rebuilds, the sales report.
 
-    The star is rebuilt after every load that extracted rows; an idle load
-    changes neither silver nor the mark, so its rebuild would change nothing.
+    The star is rebuilt after every load that merged rows.
     """
     configure(spark)
     wh = Warehouse.fresh(spark, "feed-flow")
     feed = read_feed(spark, source_dir)
-    for max_dates in (1, None, None):
-        stats: dict = {}
-        silver = load_sales(wh, feed, max_dates=max_dates, stats=stats)
-        if not stats["empty"]:
-            write_star(wh, silver)
-    return sales_by_country_payment(wh.read("silver.sales"))
+    for _ in range(2):
+        if load_sales(wh, feed):
+            write_star(wh, sales_table(wh).read())
+    return sales_by_country_payment(sales_table(wh).read())
 
 
 def appended_feed(spark: SparkSession, source_dir: str, cut=dt.date(2024, 10, 1)) -> DataFrame:
@@ -334,4 +327,4 @@ def appended_feed(spark: SparkSession, source_dir: str, cut=dt.date(2024, 10, 1)
     feed = read_feed(spark, source_dir)
     wh.append(feed.where(F.col("order_date") < F.lit(cut)), "bronze.feed")
     wh.append(feed.where(~(F.col("order_date") < F.lit(cut)) | F.col("order_date").isNull()), "bronze.feed")
-    return wh.read_appended("bronze.feed").select(*FEED_COLUMNS)
+    return wh.read("bronze.feed").select(*FEED_COLUMNS)

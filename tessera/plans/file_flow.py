@@ -16,9 +16,9 @@ from tessera.streaming.ingest import has_files, ingest_all
 def run_file_flow(spark: SparkSession, landing_root: str, wh: Warehouse, reports: dict | None = None) -> DataFrame:
     """One run of the flow over ``landing_root/<entity>`` folders; returns the gold orders fact.
 
-    Bronze appends new files once (stream checkpoints); silver is rebuilt from
-    all of bronze; dimensions and the fact apply only files missing from their
-    load logs. A rerun with no new drops changes no rows, and a run stopped
+    Bronze appends new files once (stream checkpoints); silver cleans the files
+    it lacks; dimensions and the fact apply only files missing from their load
+    logs. A rerun with no new drops changes no rows, and a run stopped
     part-way or failed at the gate is finished by the next run without loading
     any file twice. One load time per run: each load is stamped with the latest
     landing time it applies. An entity that has never landed is an empty table.

@@ -1,82 +1,77 @@
 """Customer history for facts: a type-2 dimension and the orders fact that uses it.
 
-The dimension holds one row per customer version. A load turns its files into
-change rows, drops those that repeat the stored current version, closes the
-versions they replace and numbers the new ones after the stored maximum.
+The dimension holds one row per customer version. ``run_type2_load`` keeps a
+stored one current file by file; ``version_dimension`` works out the same rows
+from all files in one pass, for jobs that only read them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from tessera.operators.dedupe import latest_per_key
 from tessera.operators.keys import assign_keys
 from tessera.operators.lookup import Lookup, resolve_keys
-from tessera.operators.quality import fk_gate, order_rules, rule_counts
+from tessera.operators.quality import fk_gate, order_rules
 from tessera.plans.customers import ATTRIBUTES, change_rows
-from tessera.plans.dimensions import DEFAULT_CUT, pending_files
 from tessera.plans.facts import DELIVERY_ORDER, GATE_LIMIT, gold_inputs, load_report, valid_orders
 from tessera.session import configure
-from tessera.sources.landed import read_drops
-from tessera.sources.tables import Warehouse
-
+from tessera.sources.landed import CUSTOMER_DROP, read_drops
+from tessera.sources.loads import loaded, pending, queue, record
+from tessera.sources.tables import KeyedTable, Warehouse
+
+STORED_VERSIONS = (
+    "CustomerVersionKey long, customer_id long, version long, first_name string, last_name string, email string, "
+    "valid_from timestamp, valid_to timestamp, is_current boolean"
+)
 VERSION_COLUMNS = ["CustomerVersionKey", "customer_id", "version", *ATTRIBUTES, "valid_from", "valid_to", "is_current"]
 
 
-def load_type2(current: DataFrame | None, drops: DataFrame, files_before: int = 0) -> DataFrame:
-    """The dimension after applying the files of ``drops`` in landing order.
-
-    ``files_before`` is the number of files applied earlier, which versions
-    count from. Rows with a NULL customer id are ignored; a stored row changes
-    only by being closed.
-    """
-    rows = change_rows(drops).select(
-        "customer_id", (F.col("version") + F.lit(files_before)).alias("version"), "operation", *ATTRIBUTES,
-        F.col("changed_at").alias("valid_from"))
-    top = 0
-    if current is not None:
-        top = current.agg(F.max("CustomerVersionKey")).first()[0] or 0
-        live = current.where("is_current").select(F.col("customer_id").alias("_id"), *[F.col(c).alias(f"_{c}") for c in ATTRIBUTES])
-        repeats = (F.col("customer_id") == F.col("_id")) & (F.col("operation") == "INSERT")
-        for c in ATTRIBUTES:
-            repeats &= F.col(c).eqNullSafe(F.col(f"_{c}"))
-        rows = rows.join(live, repeats, "left_anti")
-    kept = ["CustomerVersionKey", "customer_id", "version", *ATTRIBUTES, "valid_from"]
-    still_open = assign_keys(rows, ["version", "customer_id"], "CustomerVersionKey", start=int(top)).select(*kept)
-    if current is not None:
-        still_open = still_open.unionByName(current.where("is_current").select(*kept))
+def version_dimension(drops: DataFrame) -> DataFrame:
+    """The dimension over all files of ``drops``, built in one pass; rows with a NULL customer id are ignored."""
+    rows = change_rows(drops).withColumnRenamed("changed_at", "valid_from")
     following = Window.partitionBy("customer_id").orderBy("version")
-    dated = still_open.withColumns({
+    return assign_keys(rows, ["version", "customer_id"], "CustomerVersionKey").withColumns({
         "valid_to": F.lead("valid_from").over(following), "is_current": F.lead("version").over(following).isNull(),
     }).select(*VERSION_COLUMNS)
-    return dated if current is None else dated.unionByName(current.where("not is_current").select(*VERSION_COLUMNS))
 
 
 def run_type2_load(wh: Warehouse, name: str, drops: DataFrame) -> DataFrame:
-    """One load of the stored type-2 dimension with the files missing from its load log.
+    """Load every file that the dimension's log lacks, one at a time in landing order; returns the dimension.
 
-    The new state is committed before its files are logged; applying a file
-    again adds no version, so an interrupted load is safe to repeat.
+    A file's customers are compared with their current versions in the key
+    ranges they fall into. A changed customer's version is closed and a new one
+    added, numbered by customer id after the highest key so far. Loading a file
+    again finds nothing changed.
     """
-    loads = f"{name}_loads"
-    before = wh.read_appended(loads).select("src_file").distinct().count() if wh.appended_exists(loads) else 0
-    batch = pending_files(wh, loads, drops)
-    files = batch.groupBy("src_file").agg(F.max("landed_at").alias("landed_at"))
-    current = wh.read(name) if wh.exists(name) else None
-    if current is not None and not files.limit(1).collect():
-        return current
-    state = wh.write(load_type2(current, batch, before), name, operation="WRITE" if current is None else "MERGE")
-    wh.append(files.withColumn("loaded_at", F.current_timestamp()), loads)
-    return state
-
-
-def customer_version_dimension(spark: SparkSession, source_dir: str, cut=DEFAULT_CUT) -> DataFrame:
-    """Gold type-2 customers: a first load of the drops before ``cut``, then one of the rest."""
+    table = KeyedTable(wh.spark, wh.path(name), T.StructType.fromDDL(STORED_VERSIONS), "customer_id")
+    log = loaded(wh, name)
+    version = 0 if log is None else log.select("src_file").distinct().count()
+    known = F.col("customer_id").isNotNull()
+    waiting = queue(pending(wh, name, drops), F.collect_set(F.when(known, table.range_of())).alias("folders"))
+    top = table.read().agg(F.max("CustomerVersionKey")).first()[0] or 0 if waiting else 0
+    for version, file in enumerate(waiting, start=version):
+        landed = F.timestamp_micros(F.lit(file.landed))
+        told = drops.where((F.col("src_file") == file.src_file) & known).groupBy("customer_id").agg(F.max(F.struct("email", "last_name", "first_name")).alias("told"))
+        stored = table.stored(file.folders)
+        now = stored.where("is_current").select("customer_id", F.struct("email", "last_name", "first_name").alias("now"))
+        changed = told.join(now, "customer_id", "left").where(~F.col("told").eqNullSafe(F.col("now")))
+        added, top = table.numbered(changed.select("customer_id", "told.*"), "CustomerVersionKey", top)
+        added = added.withColumns({"version": F.lit(version).cast("long"), "valid_from": landed, "valid_to": F.lit(None).cast("timestamp"), "is_current": F.lit(True)})
+        closes = F.col("is_current") & F.col("changed").isNotNull()
+        kept = stored.join(changed.select("customer_id", F.lit(True).alias("changed")), "customer_id", "left").withColumns(
+            {"valid_to": F.when(closes, landed).otherwise(F.col("valid_to")), "is_current": F.col("is_current") & ~closes})
+        table.replace(kept.select(*VERSION_COLUMNS).unionByName(added))
+        record(wh, name, [file])
+    return table.read()
+
+
+def customer_version_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold type-2 customers, loaded one drop at a time."""
     configure(spark)
     wh = Warehouse.fresh(spark, "customer-versions")
-    drops = read_drops(spark, source_dir, "customers")
-    run_type2_load(wh, "gold.customer_versions", drops.where(F.col("landed_at") < F.lit(cut)))
-    return run_type2_load(wh, "gold.customer_versions", drops)
+    wh.write_parts(read_drops(spark, source_dir, "customers"), "bronze.customers", "src_file")
+    return run_type2_load(wh, "gold.customer_versions", spark.read.schema(CUSTOMER_DROP).parquet(wh.path("bronze.customers")))
 
 
 def version_at_landing(orders: DataFrame, versions: DataFrame) -> DataFrame:
@@ -102,10 +97,10 @@ def orders_with_customer_version(spark: SparkSession, source_dir: str, reports:
     silver, customers, products = gold_inputs(spark, source_dir)
     wh = Warehouse.fresh(spark, "orders-by-version")
     customers, products = wh.write(customers, "gold.dim_customers"), wh.write(products, "gold.dim_products")
-    reports["rules"] = [r.asDict() for r in rule_counts(silver, order_rules()).collect()]
     reports["load"] = load_report(silver, customers, products)
+    reports["rules"] = [{"rule": r, "failures": reports["load"][r]} for r in order_rules() if reports["load"][r]]
     fk_gate(reports["load"]["ratio"], GATE_LIMIT)
-    versions = run_type2_load(wh, "gold.customer_versions", read_drops(spark, source_dir, "customers"))
+    versions = wh.write(version_dimension(read_drops(spark, source_dir, "customers")), "gold.customer_versions")
     latest = latest_per_key(valid_orders(silver), ["order_id"], DELIVERY_ORDER)
     keyed = resolve_keys(version_at_landing(latest, versions), [Lookup(products, "product_id", ("DimProductsKey",))])
     columns = ["order_id", "CustomerVersionKey", "DimProductsKey", "order_date", "quantity", "total_amount", "landed_at", "year"]

@@ -12,7 +12,7 @@ from tessera.plans.dimensions import region_dimension
 from tessera.plans.facts import build_gold, fact_orders, file_gates, gold_inputs, load_report, resolve_order_keys, valid_orders
 from tessera.plans.silver import clean_orders
 from tessera.session import configure
-from tessera.sources.landed import ORDER_DROP, ORDER_DROP_V1, SHIPMENT_DROP, read_drops, read_source, rescue_extra
+from tessera.sources.landed import ORDER_DROP_V1, SHIPMENT_DROP, read_drops, read_source, rescue_extra
 from tessera.sources.tables import Warehouse, append_evolving, read_table
 
 TYPED_ORDERS = T.StructType(
@@ -99,14 +99,12 @@ def orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order rows at each stage of the orders load: bronze, silver, valid, resolved, fact."""
-    loaded, customers, products = build_gold(spark, source_dir)
-    silver = clean_orders(read_drops(spark, source_dir, "orders"))
-    report, fact = load_report(silver, customers, products), loaded.count()
-    resolved = resolve_order_keys(valid_orders(silver).select("customer_id", "product_id", "landed_at"), customers, products).where(
-        F.col("DimCustomerKey").isNotNull() & F.col("DimProductsKey").isNotNull()).count()
-    rows = [("bronze", report["input_rows"]), ("silver", report["input_rows"]), ("valid", report["valid_rows"]),
-            ("resolved", resolved), ("fact", fact)]
+    """Order rows at each stage of the orders load, as the load itself observed them; cleaning keeps every row."""
+    reports: dict = {}
+    fact = build_gold(spark, source_dir, reports)[0]
+    seen = reports["load"]
+    rows = [("bronze", seen["input_rows"]), ("silver", seen["input_rows"]), ("valid", seen["valid_rows"]),
+            ("resolved", seen["resolved_rows"]), ("fact", fact.count())]
     return spark.createDataFrame(rows, "stage string, rows long")
 
 
@@ -184,7 +182,7 @@ def widened_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     cut = orders.where(F.col("coupon_code").isNotNull()).agg(F.unix_micros(F.min("landed_at"))).first()[0]
     since = F.timestamp_micros(F.lit(cut))
     wh = Warehouse.fresh(spark, "widen")
-    path = wh.append_path("silver.orders_evolving")
+    path = wh.path("silver.orders_evolving")
     before = orders.where(F.col("landed_at") < since) if cut is not None else orders
     before.select(*ORDER_DROP_V1.fieldNames()).write.mode("errorifexists").parquet(path)
     if cut is None:

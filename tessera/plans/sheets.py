@@ -1,24 +1,22 @@
 """The spreadsheet flow: CSV load, point updates, incremental merge, versions.
 
-Versions are kept as an operation log rather than copies: version 0 is the
-base load, version k (1..U) is the k-th point update in issue order, and
-version U + 1 is the merge of the incremental sheet. Any version is rebuilt
-with one join: each row's ``Units_Sold`` is the value of the last update up to
-that version naming its ``Cust_ID``, which is what applying the updates one by
-one gives.
+Versions are stored as changes rather than copies: version 0 is the base load,
+version k (1..U) is the k-th point update in issue order, and version U + 1 is
+the merge of the incremental sheet. Any session that knows the folder can
+rebuild any version with one join: each row's ``Units_Sold`` is the value of the
+last update up to that version naming its ``Cust_ID``, which is what applying
+the updates one by one gives.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tessera.functions.headers import clean_headers
 from tessera.operators.keys import assign_keys
 from tessera.operators.merge import upsert, upsert_counts
-from tessera.operators.versions import table_detail
-from tessera.session import configure
+from tessera.operators.versions import bag_difference, table_detail
+from tessera.session import configure, new_run_folder
 from tessera.sources.csv import header_names, read_csv, split_csv_line, stage_lines
 from tessera.sources.landed import read_source
 from tessera.sources.tables import Warehouse
@@ -84,16 +82,30 @@ def apply_updates(base: DataFrame, updates: DataFrame, version: int) -> DataFram
 
 
 class SheetTable:
-    """Base rows, numbered updates and the incremental sheet of one run."""
+    """The stored sheet: its base rows, its changes and the incremental sheet, read from their folder alone.
 
-    def __init__(self, base: DataFrame, updates: DataFrame, incremental: DataFrame, at=None):
-        self.base, self.updates, self.incremental = base, updates, incremental
-        self.at = at or dt.datetime.now(dt.timezone.utc)
-        self.last_update = int(updates.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0])
+    ``sheet.changes`` holds one row for each version: version, operation,
+    changed_at, and for a point update cust_id and units_sold.
+    """
 
-    @property
-    def last_version(self) -> int:
-        return self.last_update + 1
+    def __init__(self, wh: Warehouse):
+        self.base, self.incremental, self.changes = (wh.read(f"sheet.{name}") for name in ("base", "incremental", "changes"))
+        self.updates = self.changes.where("operation = 'UPDATE'")
+        self.last_version = self.changes.agg(F.max("version")).first()[0]
+        self.last_update = self.last_version - 1
+
+    @classmethod
+    def store(cls, wh: Warehouse, lines: DataFrame, updates: DataFrame) -> "SheetTable":
+        """Load both sheets of ``lines`` and number the updates; everything later versions need is written to ``wh``."""
+        header_fields(lines)
+        for sheet in ("base", "incremental"):
+            wh.write(load_sheet(lines, sheet, f"{wh.root}/staged/{sheet}"), f"sheet.{sheet}")
+        issued = wh.write(numbered_updates(updates), "sheet.updates")
+        count = issued.agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+        ends = wh.spark.createDataFrame([(0, "WRITE"), (count + 1, "MERGE")], "version long, operation string").select(
+            "*", F.current_timestamp().alias("changed_at"), F.lit(None).cast("string").alias("cust_id"), F.lit(None).cast("int").alias("units_sold"))
+        wh.write(ends.union(issued.select("version", F.lit("UPDATE"), F.col("issued_at").cast("timestamp"), "cust_id", "units_sold")), "sheet.changes")
+        return cls(wh)
 
     def as_of(self, version: int) -> DataFrame:
         """Rows of the table at ``version``."""
@@ -108,30 +120,23 @@ class SheetTable:
 
     def history(self) -> DataFrame:
         """One row per version: operation, rows inserted and updated, time."""
-        spark = self.base.sparkSession
         held = self.base.where(F.col(KEY).isNotNull()).groupBy(F.col(KEY).alias("_named")).agg(F.count(F.lit(1)).alias("_held"))
         updates = self.updates.join(held, self.updates["cust_id"] == held["_named"], "left").select(
             F.col("version").cast("long"), F.lit("UPDATE").alias("operation"), F.lit(0).cast("long").alias("rows_inserted"),
-            F.coalesce(F.col("_held"), F.lit(0)).cast("long").alias("rows_updated"), F.col("issued_at").alias("changed_at"),
+            F.coalesce(F.col("_held"), F.lit(0)).cast("long").alias("rows_updated"), "changed_at",
         )
-        base_rows = self.base.count()
         replaced, inserted = upsert_counts(self.base, self.incremental, [KEY])
-        ends = spark.createDataFrame(
-            [(0, "WRITE", base_rows, 0, self.at), (self.last_version, "MERGE", inserted, replaced, self.at)],
-            "version long, operation string, rows_inserted long, rows_updated long, changed_at timestamp",
-        )
+        first = F.col("version") == 0
+        ends = self.changes.where("operation <> 'UPDATE'").select(
+            "version", "operation", F.when(first, F.lit(self.base.count())).otherwise(F.lit(inserted)).cast("long").alias("rows_inserted"),
+            F.when(first, F.lit(0)).otherwise(F.lit(replaced)).cast("long").alias("rows_updated"), "changed_at")
         return ends.unionByName(updates)
 
 
 def _sheet_run(spark: SparkSession, source_dir: str, label: str):
     configure(spark)
     wh = Warehouse.fresh(spark, label)
-    lines = read_source(spark, source_dir, "sheet_lines")
-    header_fields(lines)
-    base = wh.write(load_sheet(lines, "base", f"{wh.root}/staged/base"), "sheet.base", operation="WRITE")
-    incremental = wh.write(load_sheet(lines, "incremental", f"{wh.root}/staged/incremental"), "sheet.incremental")
-    updates = wh.write(numbered_updates(read_source(spark, source_dir, "sheet_updates")), "sheet.updates")
-    return wh, SheetTable(base, updates, incremental)
+    return wh, SheetTable.store(wh, read_source(spark, source_dir, "sheet_lines"), read_source(spark, source_dir, "sheet_updates"))
 
 
 def sheet_headers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,7 +160,7 @@ def sheet_final(spark: SparkSession, source_dir: str) -> DataFrame:
     """Base sheet, point updates, then the incremental sheet merged on Cust_ID; written."""
     wh, table = _sheet_run(spark, source_dir, "sheet-final")
     wh.write(table.history(), "sheet.history")
-    return wh.write(table.as_of(table.last_version), "sheet.table", operation="MERGE")
+    return wh.write(table.as_of(table.last_version), "sheet.table")
 
 
 def sheet_version(spark: SparkSession, source_dir: str, version: int = 1) -> DataFrame:
@@ -176,13 +181,24 @@ def sheet_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 def sheet_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     """The spreadsheet flow end to end: base load, updates, merge, history; returns the final table.
 
-    The base rows, the numbered updates and the incremental rows are stored,
-    so ``SheetTable.as_of`` can rebuild any version 0..U+1 afterwards, and the
-    history lists every version.
+    ``SheetTable`` can reopen the warehouse afterwards and rebuild any version.
     """
-    wh, table = _sheet_run(spark, source_dir, "sheet-flow")
+    return run_sheet_flow(Warehouse.fresh(configure(spark), "sheet-flow"), source_dir)
+
+
+def run_sheet_flow(wh: Warehouse, source_dir: str) -> DataFrame:
+    """The flow in a given warehouse."""
+    table = SheetTable.store(wh, read_source(wh.spark, source_dir, "sheet_lines"), read_source(wh.spark, source_dir, "sheet_updates"))
     wh.write(table.history(), "sheet.history")
-    return wh.write(table.as_of(table.last_version), "sheet.table", operation="MERGE")
+    return wh.write(table.as_of(table.last_version), "sheet.table")
+
+
+def sheet_changes(spark: SparkSession, source_dir: str, older: int = 1, newer: int | None = None) -> DataFrame:
+    """Rows that differ between two versions (the last by default) of the sheet stored by an earlier run, read by a new session."""
+    folder = new_run_folder(configure(spark), "sheet-diff")
+    run_sheet_flow(Warehouse(spark, folder), source_dir)
+    table = SheetTable(Warehouse(configure(spark.newSession()), folder))
+    return bag_difference(table.as_of(older), table.as_of(table.last_version if newer is None else newer))
 
 
 def sheet_inferred(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Silver cleaning of the four landed entities.
 
 Each job reads bronze rows (every delivery, repeats kept), adds derived
-columns with built-in expressions and overwrites the silver table. There is
+columns with built-in expressions and stores the files that silver lacks. There is
 no shuffle: every job is one scan-project-write stage.
 """
 
@@ -67,8 +67,18 @@ CLEANERS = {
 
 
 def refresh_silver(wh: Warehouse, entity: str, bronze: DataFrame) -> DataFrame:
-    """Overwrite ``silver.<entity>`` from all of bronze and return the stored rows."""
-    return wh.write(CLEANERS[entity](bronze), f"silver.{entity}")
+    """Clean the files of ``bronze`` that ``silver.<entity>`` lacks, and return the whole table.
+
+    Each file has its own folder, so later loads read single files and cleaning
+    one again replaces it.
+    """
+    name = f"silver.{entity}"
+    clean = CLEANERS[entity](bronze)
+    rows = clean
+    if wh.exists(name):
+        rows = clean.join(wh.read(name).select("src_file").distinct(), "src_file", "left_anti").select(*clean.columns)
+    wh.write_parts(rows, name, "src_file")
+    return wh.spark.read.schema(clean.schema).parquet(wh.path(name)).select(*clean.columns)
 
 
 def _silver_job(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:

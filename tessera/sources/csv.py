@@ -70,8 +70,3 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType | None = Non
     if schema is None:
         return reader.option("inferSchema", "true").csv(folder)
     return reader.option("enforceSchema", "true").schema(schema).csv(folder)
-
-
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Hold rows under a declared schema: columns by name, safe casts to NULL."""
-    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tessera.session import source_path
 
@@ -94,9 +94,40 @@ def read_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_source(spark, source_dir, "order_feed", ORDER_FEED)
 
 
+def fitted(column: Column, landed: T.DataType, wanted: T.DataType) -> Column:
+    """A landed value in the wanted type, NULL if it would change or doesn't fit.
+
+    Text counts as what it says, so '7' fits a number column; any other value
+    must come back unchanged when it is turned back.
+    """
+    if landed == wanted:
+        return column
+    if isinstance(landed, T.NumericType) and isinstance(wanted, T.NumericType):
+        value = column.try_cast(wanted)
+        return F.when(value.try_cast(landed) == column, value)
+    if any(isinstance(t, (T.ArrayType, T.MapType, T.StructType)) for t in (landed, wanted)):
+        return F.lit(None).cast(wanted)
+    value = column.cast("string").try_cast(wanted)
+    return value if isinstance(landed, T.StringType) else F.when(value.cast("string") == column.cast("string"), value)
+
+
 def rescue_extra(df: DataFrame, pinned: T.StructType, name: str = "_rescued_data") -> DataFrame:
-    """Keep the pinned columns, NULL where ``df`` lacks one, and pack every other non-NULL column into JSON text."""
-    extra = [c for c in df.columns if c not in pinned.fieldNames()]
-    rescued = F.nullif(F.to_json(F.struct(*extra)), F.lit("{}")) if extra else F.lit(None).cast("string")
-    kept = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in pinned.fields]
-    return df.select(*kept, rescued.alias(name))
+    """Keep the pinned columns in their types, and pack every other value into JSON text, as it landed.
+
+    That is every non-NULL value of a column outside ``pinned``, and of a column
+    that changed its type every value that no longer fits. A pinned column that
+    ``df`` lacks is NULL.
+    """
+    kept, rescued = [], []
+    for field in pinned.fields:
+        if field.name not in df.columns:
+            kept.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        column, landed = F.col(f"`{field.name}`"), df.schema[field.name].dataType
+        value = fitted(column, landed, field.dataType)
+        kept.append(value.alias(field.name))
+        if landed != field.dataType:
+            rescued.append(F.when(value.isNull(), column).alias(field.name))
+    rescued += [F.col(f"`{c}`") for c in df.columns if c not in pinned.fieldNames()]
+    packed = F.nullif(F.to_json(F.struct(*rescued)), F.lit("{}")) if rescued else F.lit(None).cast("string")
+    return df.select(*kept, packed.alias(name))

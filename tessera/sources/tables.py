@@ -1,178 +1,163 @@
-"""Path-based tables with whole-state versions and a commit log.
-
-Spark cannot overwrite a parquet table it is reading, so every write of a
-table's next state goes to a fresh version folder, and a one-row append to
-the commit log makes it current. Old versions stay readable, which gives
-``read(name, version)`` for free. A run that dies before its log append
-leaves the previous version current, so reruns start from committed state.
-One writer per warehouse is assumed.
+"""Parquet tables under one shared folder, and tables merged by key range.
+
+A :class:`Warehouse` holds plain tables: replacing one overwrites its folder, so
+the new rows must not be read from it. A :class:`KeyedTable` is for tables that
+grow by merging: its rows lie in folders by key range, and a load reads and
+replaces only the folders its keys fall into, by Spark's dynamic partition
+overwrite. One writer at a time is assumed, and a run that dies while Spark
+moves finished folders into place must be repeated.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
+from tessera.operators.dedupe import latest_per_key
 from tessera.session import new_run_folder
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("table", T.StringType()),
-        T.StructField("version", T.LongType()),
-        T.StructField("operation", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
-
-
-def _is_missing_path(err: AnalysisException) -> bool:
-    text = str(err)
-    return "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+RANGE = "key_range"
 
 
 def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
     """Read a whole parquet table; ``merge_schema`` widens appended schemas."""
-    reader = spark.read
-    if merge_schema:
-        reader = reader.option("mergeSchema", "true")
-    return reader.parquet(path)
+    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a parquet table can be read at ``path``."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
     except AnalysisException as err:
-        if _is_missing_path(err):
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
         raise
 
 
 class Warehouse:
-    """Tables under one shared root folder, each with committed versions."""
+    """Tables in the sub-folders of one shared folder, named ``layer.table``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._known: dict[str, list[tuple[int, str, str]]] | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
         """A warehouse in a new folder under ``spark.checkpoint.dir``."""
         return cls(spark, new_run_folder(spark, label))
 
-    # -- layout ---------------------------------------------------------
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def folder(self, name: str) -> str:
+    def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def version_path(self, name: str, version: int) -> str:
-        return f"{self.folder(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-
-    # -- commit log -----------------------------------------------------
-    def commits(self) -> DataFrame:
-        """Every commit so far: table, version, operation, path, time."""
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
-        except AnalysisException as err:
-            if _is_missing_path(err):
-                return self.spark.createDataFrame([], COMMIT_SCHEMA)
-            raise
-
-    def _versions(self) -> dict[str, list[tuple[int, str, str]]]:
-        """Committed (version, path) pairs per table, read from the log once per
-        warehouse object; this object's own commits keep it current."""
-        if self._known is None:
-            known: dict[str, list[tuple[int, str, str]]] = {}
-            for r in self.commits().select("table", "version", "path", "operation").collect():
-                known.setdefault(r["table"], []).append((r["version"], r["path"], r["operation"]))
-            self._known = {k: sorted(v) for k, v in known.items()}
-        return self._known
-
-    def _latest(self, name: str, version: int | None = None):
-        found = self._versions().get(name, [])
-        if version is not None:
-            found = [f for f in found if f[0] == version]
-        return [{"version": v, "path": p} for v, p, _ in found[-1:]]
-
-    def operations(self, name: str) -> list[str]:
-        """Operations committed to ``name``, oldest first."""
-        return [op for _, _, op in self._versions().get(name, [])]
-
-    def current_version(self, name: str) -> int | None:
-        rows = self._latest(name)
-        return rows[0]["version"] if rows else None
-
     def exists(self, name: str) -> bool:
-        return bool(self._latest(name))
+        return path_exists(self.spark, self.path(name))
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The table's current state, or the state committed as ``version``."""
-        rows = self._latest(name, version)
-        if not rows:
-            raise LookupError(f"table {name!r} has no committed version{'' if version is None else f' {version}'}")
-        return self.spark.read.parquet(rows[0]["path"])
+    def read(self, name: str, merge_schema: bool = False) -> DataFrame:
+        return read_table(self.spark, self.path(name), merge_schema)
 
-    def write(self, df: DataFrame, name: str, operation: str = "WRITE", partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the table's next version and return it as read back.
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Replace a table and return it as stored, so later steps don't repeat the work that made it."""
+        df.write.mode("overwrite").parquet(self.path(name), partitionBy=partition_by)
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
-        The returned frame reads the written files, so later steps start from
-        stored data rather than recomputing the lineage that produced it.
-        """
-        current = self.current_version(name)
-        version = 0 if current is None else current + 1
-        path = self.version_path(name, version)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        entry = self.spark.createDataFrame(
-            [(name, version, operation, path, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._versions().setdefault(name, []).append((version, path, operation))
-        return self.spark.read.parquet(path)
+    def write_parts(self, df: DataFrame, name: str, by: str) -> None:
+        """Replace the folders, one for each value of ``by``, that the rows fall into; all others stay."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name), partitionBy=by)
 
     def create_if_absent(self, df: DataFrame, name: str) -> DataFrame:
-        """Seed a table from ``df`` only when it has no version yet."""
-        if self.exists(name):
-            return self.read(name)
-        return self.write(df, name, operation="CREATE TABLE AS SELECT")
-
-    # -- append-only tables ---------------------------------------------
-    def append_path(self, name: str) -> str:
-        return f"{self.folder(name)}/data"
+        """Seed a table from ``df`` only when it does not exist yet."""
+        return self.read(name) if self.exists(name) else self.write(df, name)
 
     def append(self, df: DataFrame, name: str) -> None:
-        """Append rows to an append-only table; repeated keys are kept."""
-        df.write.mode("append").parquet(self.append_path(name))
+        """Append rows; repeated keys are kept."""
+        df.write.mode("append").parquet(self.path(name))
 
-    def read_appended(self, name: str, merge_schema: bool = True) -> DataFrame:
-        return read_table(self.spark, self.append_path(name), merge_schema=merge_schema)
 
-    def appended_exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.append_path(name))
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table in folders of ``span`` consecutive values of a whole-number key.
 
+    ``span`` is fixed for the life of a table. Choose it so that a folder holds
+    some hundred megabytes and the table a few thousand folders at most.
+    """
 
-def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``; ``df`` must not read ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+    key: str
+    span: int = 1_000_000
 
+    def range_of(self, load: str = "") -> Column:
+        """The folder of a row. Rows without a key match nothing, so each load keeps its own in a folder by its name."""
+        return F.coalesce(F.expr(f"`{self.key}` div {self.span}").cast("string"), F.lit(f"load {load}"))
 
-def append(df: DataFrame, path: str) -> None:
-    """Append ``df`` to the parquet table at ``path``."""
-    df.write.mode("append").parquet(path)
+    def folders(self) -> DataFrame:
+        """Every row with its folder in ``key_range``; none before the first load."""
+        schema = T.StructType([*self.schema.fields, T.StructField(RANGE, T.StringType())])
+        try:
+            return self.spark.read.schema(schema).parquet(self.path)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def read(self) -> DataFrame:
+        return self.folders().drop(RANGE)
+
+    def touched(self, rows: DataFrame, load: str = "") -> list[str]:
+        """The folders that rows fall into, at most as many as the table has."""
+        return [r[0] for r in rows.select(self.range_of(load)).distinct().collect()]
+
+    def stored(self, ranges: list[str]) -> DataFrame:
+        """The rows of some folders; no other folder is read."""
+        return self.folders().where(F.col(RANGE).isin(ranges)).drop(RANGE)
+
+    def replace(self, rows: DataFrame, load: str = "") -> None:
+        """Replace the folders that ``rows`` fall into and leave all others as they are.
+
+        ``rows`` may be read from the same folders: Spark writes aside first.
+        """
+        placed = rows.select(*self.schema.fieldNames(), self.range_of(load).alias(RANGE)).repartition(RANGE)
+        self._write(placed)
+
+    def merge(self, batch: DataFrame, order: list[str], load: str = "", ranges: list[str] | None = None, unkeyed: bool = False) -> None:
+        """Merge a load: of the stored row and the batch's rows for a key, the greatest by ``order`` stays.
+
+        Merging a load again changes nothing, and a late one replaces nothing
+        newer. Rows without a key are left out, or with ``unkeyed`` all kept.
+        ``ranges`` are the folders the batch falls into, if already known.
+        """
+        names = self.schema.fieldNames()
+        ranges = self.touched(batch, load) if ranges is None else ranges
+        if not ranges:
+            return
+        placed = batch.select(*names, self.range_of(load).alias(RANGE))
+        every = placed.unionByName(self.folders().where(F.col(RANGE).isin(ranges))).where(F.col(self.key).isNotNull())
+        merged = latest_per_key(every.repartition(RANGE), [RANGE, self.key], order)  # one shuffle serves both
+        self._write(merged.unionByName(placed.where(F.col(self.key).isNull())) if unkeyed else merged)
+
+    def numbered(self, rows: DataFrame, name: str, start: int) -> tuple[DataFrame, int]:
+        """(``rows`` with ``name``, the last number). ``name`` is start + 1 for the row with the lowest key, and so on; keys are distinct and not NULL.
+
+        Folders follow one another in key order, so a row's number is its place
+        in its folder after the rows of the folders before. No task sees more
+        than one folder's keys, and the same rows always get the same numbers.
+        """
+        placed = rows.withColumn(RANGE, self.range_of())
+        sizes = {r[RANGE]: r["count"] for r in placed.groupBy(RANGE).count().collect()}  # at most one row for each folder
+        before, offsets = start, []
+        for folder in sorted(sizes, key=int):
+            offsets += [F.lit(folder), F.lit(before)]
+            before += sizes[folder]
+        place = F.row_number().over(Window.partitionBy(RANGE).orderBy(self.key))
+        offset = F.element_at(F.create_map(*offsets), F.col(RANGE)) if offsets else F.lit(start)
+        return placed.withColumn(name, (offset + place).cast("long")).drop(RANGE), before
+
+    def _write(self, placed: DataFrame) -> None:
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path, partitionBy=RANGE)
 
 
 def append_evolving(df: DataFrame, path: str) -> DataFrame:

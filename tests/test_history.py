@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
+from tessera.operators.versions import bag_difference
 from tessera.plans import history, orders
-from tessera.sources.landed import CUSTOMER_DROP, ORDER_DROP_V1
+from tessera.plans.reconciliation import reconcile
+from tessera.sources.landed import CUSTOMER_DROP
 from tessera.sources.tables import Warehouse
 from tessera.streaming.ingest import ingest_rescuing
 
@@ -33,7 +37,7 @@ def test_customer_versions_one_file_at_a_time_equal_one_load(spark):
         (1, 1, 0, "a@x.org", 1, 3, False), (2, 2, 0, None, 1, 2, False), (3, 2, 1, "b@x.org", 2, None, True),
         (4, 1, 2, "new@x.org", 3, 4, False), (5, 3, 2, "c@x.org", 3, None, True), (6, 1, 3, "a@x.org", 4, None, True),
     ]
-    assert sorted(map(tuple, days(history.load_type2(None, drops)).collect())) == expected
+    assert sorted(map(tuple, days(history.version_dimension(drops)).collect())) == expected
     wh = Warehouse.fresh(spark, "test-versions")
     for last in ("f1", "f2", "f3", "f4", "f4"):
         state = history.run_type2_load(wh, "gold.customers", drops.where(F.col("src_file") <= last))
@@ -41,7 +45,7 @@ def test_customer_versions_one_file_at_a_time_equal_one_load(spark):
 
 
 def test_orders_meet_the_version_of_their_day(spark):
-    versions = history.load_type2(None, deliveries(spark))
+    versions = history.version_dimension(deliveries(spark))
     placed = spark.createDataFrame([(10, 1, 2), (11, 1, 3), (12, 1, 9), (13, 3, 1), (14, 7, 5), (15, None, 5)], "order_id long, customer_id long, day int")
     placed = placed.withColumn("landed_at", F.make_timestamp(F.lit(2025), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0)))
     got = history.version_at_landing(placed, versions).select("order_id", "CustomerVersionKey").collect()
@@ -64,20 +68,58 @@ def test_region_totals_count_an_order_once(spark):
     assert sorted(map(tuple, got), key=repr) == [(9, "South", "BE", 2, 3, 12.0), (None, None, None, 2, 5, 3.0)]
 
 
+def land(spark, folder, name, **columns):
+    """A made-up landed file of one row; columns are given as expressions."""
+    spark.range(1).select(F.lit(name).alias("src_file"), *[F.expr(e).alias(c) for c, e in columns.items()]).write.parquet(f"{folder}/landing/{name}")
+
+
+def ingested(spark, folder, *columns):
+    table = ingest_rescuing(spark, f"{folder}/landing", f"{folder}/bronze", f"{folder}/checkpoint")  # no schema is given
+    return sorted(map(tuple, table.select("src_file", *columns, "_rescued_data").collect()))
+
+
 def test_unforeseen_columns_are_rescued_once(spark, tmp_path):
-    def land(name, extra):
-        row = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in ORDER_DROP_V1.fields[:-2]],
-                                    F.lit(name).alias("src_file"), F.current_timestamp().alias("landed_at"), *extra)
-        row.write.parquet(f"{tmp_path}/landing/{name}")
-
-    def run():
-        table = ingest_rescuing(spark, f"{tmp_path}/landing", ORDER_DROP_V1, f"{tmp_path}/bronze", f"{tmp_path}/checkpoint")
-        return sorted(map(tuple, table.select("src_file", "_rescued_data").collect()))
-
-    land("a", [])
-    land("b", [F.lit("VIP20").alias("coupon_code")])
-    first = [("a", None), ("b", '{"coupon_code":"VIP20"}')]
-    assert run() == first
-    assert run() == first
-    land("c", [F.lit(3).alias("coupon_code"), F.lit(True).alias("gift")])
-    assert run() == first + [("c", '{"coupon_code":3,"gift":true}')]
+    land(spark, tmp_path, "a", n="1")
+    assert ingested(spark, tmp_path, "n") == [("a", 1, None)]
+    land(spark, tmp_path, "b", coupon="'VIP20'")
+    land(spark, tmp_path, "c", n="3", coupon="3", gift="true")
+    for _ in range(2):
+        assert ingested(spark, tmp_path, "n") == [("a", 1, None), ("b", None, '{"coupon":"VIP20"}'), ("c", 3, '{"coupon":3,"gift":true}')]
+
+
+def test_values_of_a_changed_type_are_kept_or_rescued(spark, tmp_path):
+    land(spark, tmp_path, "a", n="1", price="1.5D", day="date'2025-01-02'", tags="'x'")
+    assert ingested(spark, tmp_path, "n")[0][1] == 1
+    land(spark, tmp_path, "b", n="'7'", price="3", day="timestamp'2025-01-02 10:00:00'", tags="array('y', 'z')")
+    land(spark, tmp_path, "c", n="'none'", price="'cheap'", day="'2025-01-03'", tags="5")
+    land(spark, tmp_path, "d", n="3000000000L", price="null", day="'soon'")
+    land(spark, tmp_path, "e", n="2.0D")
+    rows = {r[0]: r[1:] for r in ingested(spark, tmp_path, "n", "price", "day", "tags")}
+    rescued = {name: json.loads(r[-1]) if r[-1] else {} for name, r in rows.items()}
+    assert rows["b"][:2] == (7, 3.0) and set(rescued["b"]) == {"day", "tags"} and rescued["b"]["tags"] == ["y", "z"]
+    assert rows["c"][:2] == (None, None) and str(rows["c"][2]) == "2025-01-03" and rows["c"][3] == "5" and rescued["c"] == {"n": "none", "price": "cheap"}
+    assert rows["d"][:3] == (None, None, None) and rescued["d"] == {"n": 3000000000, "day": "soon"}
+    assert rows["e"][0] == 2 and rescued["e"] == {}
+
+
+def test_nothing_landed_yet(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    assert ingest_rescuing(spark, f"{tmp_path}/landing", f"{tmp_path}/bronze", f"{tmp_path}/checkpoint") is None
+
+
+def test_differences_count_copies(spark):
+    schema = "name string, n int"
+    older = spark.createDataFrame([("a", 1), ("a", 1), ("b", None), ("c", 3), ("C", 3)], schema)
+    newer = spark.createDataFrame([("a", 1), ("b", None), ("b", None), ("b", None), ("c", 3), ("c ", 3)], schema)
+    got = sorted(map(tuple, bag_difference(older, newer).collect()), key=repr)
+    assert got == sorted([("a", 1, "removed", 1), ("b", None, "added", 2), ("C", 3, "removed", 1), ("c ", 3, "added", 1)], key=repr)
+
+
+def test_every_row_gets_one_outcome(spark):
+    # Made-up deliveries of two files and a batch without a name; order 5 is held back, order 6 rejected.
+    rows = spark.createDataFrame([
+        ("f1", 1, False, False), ("f1", 1, False, False), ("f1", 2, False, False), ("f1", None, True, False), ("f2", 2, False, False),
+        ("f3", 5, False, True), ("f3", 6, True, True), (None, 7, True, False)], "batch string, order_id long, is_rejected boolean, is_held boolean")
+    table = spark.createDataFrame([("f1", 1), ("f2", 2)], "batch string, order_id long")
+    got = {r.batch: tuple(r)[1:] for r in reconcile(rows, table).collect()}
+    assert got == {"f1": (4, 1, 0, 1, 2, 0), "f2": (1, 0, 0, 1, 0, 0), "f3": (2, 1, 1, 0, 0, 2), None: (1, 1, 0, 0, 0, 1)}

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tessera.operators.merge import AmbiguousMergeError, upsert
 from tessera.plans import feed, sheets
 from tessera.plans.dimensions import CUSTOMERS, load_type1, run_type1_load
-from tessera.plans.facts import load_fact, load_fact_by_file
+from tessera.plans.facts import catch_up_fact, load_fact, load_fact_by_file
 from tessera.plans.silver import clean_customers, clean_orders
 from tessera.operators.quality import GateError
 from tessera.sources.csv import read_csv, stage_lines
 from tessera.sources.landed import CUSTOMER_DROP, ORDER_DROP, read_feed
-from tessera.sources.tables import Warehouse
+from tessera.sources.tables import KeyedTable, Warehouse
 from tessera.streaming.ingest import ingest_all, read_landing
 from tessera.streaming.upsert import upsert_stream
 
@@ -63,14 +63,22 @@ def test_batched_dimension_load_equals_file_by_file(spark):
     assert {r["customer_id"]: r["DimCustomerKey"] for r in whole.collect()} == {3: 1, 5: 2, 4: 3, 1: 4, 2: 5}
 
 
-def test_dimension_rerun_without_new_files_changes_nothing(spark):
+def test_each_file_is_one_load_and_reruns_change_nothing(spark):
+    # Made-up deliveries: ids fall, a member comes again, a NULL id and an older file that arrives last.
+    data = [(9, "I", "I", "i@x", "f1", at(2)), (4, "D", "D", "d@x", "f1", at(2)), (None, "N", "N", "n@x", "f1", at(2)),
+            (1, "A", "A", "a@x", "f2", at(3)), (9, "I", "I", "new@x", "f2", at(3)), (4, "D", "D", "old@x", "f0", at(1)), (2, "B", "B", "b@x", "f0", at(1))]
+    silver = customer_rows(spark, data)
     wh = Warehouse.fresh(spark, "test-dim-rerun")
-    silver = customer_rows(spark, [(1, "A", "A", "a@x", "f1", at(1)), (2, "B", "B", "b@x", "f2", at(2))])
-    first = dim_rows(run_type1_load(wh, "gold.dim", silver.where("src_file = 'f1'"), CUSTOMERS))
-    both = dim_rows(run_type1_load(wh, "gold.dim", silver, CUSTOMERS))
-    again = dim_rows(run_type1_load(wh, "gold.dim", silver, CUSTOMERS))
-    assert len(first) == 1 and len(both) == 2 and again == both
-    assert wh.operations("gold.dim") == ["WRITE", "MERGE"]
+    first = run_type1_load(wh, "gold.dim", silver.where("src_file = 'f1'"), CUSTOMERS)
+    assert {r.customer_id: r.DimCustomerKey for r in first.collect()} == {4: 1, 9: 2}
+    run_type1_load(wh, "gold.dim", silver.where("src_file in ('f1', 'f2')"), CUSTOMERS)
+    for _ in range(2):
+        done = run_type1_load(wh, "gold.dim", silver, CUSTOMERS)
+        assert {(r.customer_id, r.DimCustomerKey, r.email, r.create_date.day, r.update_date.day) for r in done.collect()} == {
+            (4, 1, "d@x", 2, 3), (9, 2, "new@x", 2, 3), (1, 3, "a@x", 3, 3), (2, 4, "b@x", 1, 3)}
+    assert wh.read("gold.dim_loads").count() == 3
+    fresh = run_type1_load(Warehouse.fresh(spark, "test-dim-order"), "gold.dim", silver, CUSTOMERS)
+    assert dim_rows(fresh) == dim_rows(load_type1(None, silver, CUSTOMERS))
 
 
 def order_rows(spark, data):
@@ -96,15 +104,50 @@ def test_file_gates_skip_bad_files_and_batches_equal_single_files(spark):
     ]
     silver = order_rows(spark, data)
     customers, products = small_dims(spark)
-    batched = load_fact_by_file(Warehouse.fresh(spark, "test-fact-a"), silver, customers, products)
+    batched = load_fact_by_file(Warehouse.fresh(spark, "test-fact-a"), silver, customers, products, at_once=9)
     wh = Warehouse.fresh(spark, "test-fact-b")
     for f in ("f1", "f2", "f3", "f4"):
         single = load_fact_by_file(wh, silver.where(F.col("src_file") == f), customers, products)
     assert fact_rows(batched) == fact_rows(single)
     # f2 has one of its two rows unresolved (ratio 0.25) and f3 its only row (0.5): both skipped.
     assert fact_rows(batched) == [(1, 1, 1, 1, "f1"), (2, 2, 1, 5, "f4")]
-    gates = {r["src_file"]: r["passed"] for r in wh.read_appended("gold.fact_orders_loads").collect()}
+    gates = {r["src_file"]: r["passed"] for r in wh.read("gold.fact_orders_loads").collect()}
     assert gates == {"f1": True, "f2": False, "f3": False, "f4": True}
+    # Customer 200 has arrived since f2 landed; product 9 never does. The late file replaces nothing newer.
+    for _ in range(2):
+        fact, held = catch_up_fact(wh, silver, customers, products)
+        assert fact_rows(fact) == [(1, 2, 1, 3, "f2"), (2, 2, 1, 5, "f4"), (3, 1, 1, 1, "f2")] and held == ["f3"]
+
+
+def test_one_merge_for_each_passing_file_and_a_restart_goes_on_with_the_next(spark, monkeypatch):
+    # Made-up order files: f2 fails its gate; the run stops while it merges f3.
+    data = [(i, 100, 9 if f == 2 else 7, "2025-01-01", 1, 1.0, None, f"f{f}", at(f)) for f in (1, 2, 3, 4) for i in (f, f + 10)]
+    silver, (customers, products) = order_rows(spark, data), small_dims(spark)
+    wh, merged, merge = Warehouse.fresh(spark, "test-restart"), [], KeyedTable.merge
+
+    def counted(table, batch, *args, **more):
+        files = {r[0] for r in batch.select("src_file").distinct().collect()}
+        if files == {"f3"} and "stopped" not in merged:
+            merged.append("stopped")
+            raise RuntimeError("stopped for the test")
+        merged.append("".join(files))
+        merge(table, batch, *args, **more)
+
+    monkeypatch.setattr(KeyedTable, "merge", counted)
+    with pytest.raises(RuntimeError):
+        load_fact_by_file(wh, silver, customers, products)
+    assert load_fact_by_file(wh, silver, customers, products).count() == 6
+    assert merged == ["f1", "stopped", "f3", "f4"]
+
+
+def test_missing_keys_are_filled_in(spark):
+    # Made-up orders: customer 200 was created after the order landed; 5 % of the keys may miss.
+    data = [(i, 200 if i == 1 else 100, 7, "2025-01-01", 1, 1.0, None, "f1", at(2)) for i in range(1, 21)]
+    silver, (customers, products) = order_rows(spark, data), small_dims(spark)
+    wh = Warehouse.fresh(spark, "test-fill")
+    assert load_fact_by_file(wh, silver, customers, products).where("order_id = 1").first().DimCustomerKey is None
+    fact = catch_up_fact(wh, silver, customers, products)[0]
+    assert fact.count() == 20 and fact.where("order_id = 1").first().DimCustomerKey == 2
 
 
 def test_whole_load_gate_raises_and_writes_nothing(spark):
@@ -116,20 +159,27 @@ def test_whole_load_gate_raises_and_writes_nothing(spark):
     assert not wh.exists("gold.fact_orders")
 
 
-def test_silver_sales_per_date_runs_equal_one_catch_up(spark, sf001):
-    feed_rows = read_feed(spark, sf001)
-    dates = [r[0] for r in feed_rows.select("order_date").distinct().orderBy("order_date").collect()]
-    one = Warehouse.fresh(spark, "test-sales-one")
-    feed.load_sales(one, feed_rows)
-    per = Warehouse.fresh(spark, "test-sales-per")
-    for _ in dates[:12]:
-        feed.load_sales(per, feed_rows, max_dates=1)
-    feed.load_sales(per, feed_rows)
-    cols = feed.FEED_COLUMNS + ["upper_name"]
-    assert sorted(map(tuple, one.read("silver.sales").select(*cols).collect())) == sorted(map(tuple, per.read("silver.sales").select(*cols).collect()))
-    assert len(per.operations("silver.sales")) == 13
-    idle = feed.load_sales(per, feed_rows)
-    assert idle.count() == one.read("silver.sales").count()
+def test_silver_sales_by_date_equal_one_catch_up(spark, sf001):
+    feed_rows = read_feed(spark, sf001).where("order_date < '2024-07-20'")
+    one, each = Warehouse.fresh(spark, "test-sales-one"), Warehouse.fresh(spark, "test-sales-each")
+    assert feed.load_sales(one, feed_rows) == 1
+    assert feed.load_sales(each, feed_rows, at_once=1) == feed_rows.select("order_date").distinct().count()
+    rows = lambda wh: sorted(map(tuple, feed.sales_table(wh).read().drop("processed_date").collect()), key=repr)
+    assert rows(one) == rows(each) and feed.load_sales(each, feed_rows) == 0
+
+
+def test_an_ambiguous_date_stops_the_load_after_all_earlier_ones(spark):
+    # Made-up feed rows: order 2 has two different rows on its second day.
+    def row(order, day, quantity):
+        return (order, dt.date(2024, 7, day), 5, "ß", "e", 6, "p", "c", quantity, None, "Card", "UK", dt.date(2024, 7, day))
+
+    wh = Warehouse.fresh(spark, "test-tie")
+    rows = spark.createDataFrame([row(1, 1, 1), row(1, 1, 1), row(2, 1, 1), row(2, 2, 8), row(2, 2, 9), row(3, 3, 1)], feed.ORDER_FEED)
+    with pytest.raises(AmbiguousMergeError):
+        feed.load_sales(wh, rows)
+    assert sorted((r.order_id, r.quantity, r.upper_name) for r in feed.sales_table(wh).read().collect()) == [(1, 1, "SS"), (2, 1, "SS")]
+    feed.load_sales(wh, rows, check=False)
+    assert sorted((r.order_id, r.quantity) for r in feed.sales_table(wh).read().collect()) == [(1, 1), (2, 9), (3, 1)]
 
 
 def test_silver_sales_rejects_tied_different_rows(spark):
@@ -174,6 +224,8 @@ def test_sheet_versions_equal_applying_updates_one_by_one(spark, sf001):
     history = {r["version"]: r for r in table.history().collect()}
     assert sorted(history) == list(range(table.last_version + 1))
     assert history[0]["rows_inserted"] == len(base)
+    reopened = sheets.SheetTable(Warehouse(spark.newSession(), wh.root))  # by a session that knows only the folder
+    assert sorted(map(repr, reopened.as_of(1).collect())) == sorted(map(repr, table.as_of(1).collect()))
     final = table.as_of(table.last_version).count()
     assert final == len(base) + history[table.last_version]["rows_inserted"]
 
@@ -213,13 +265,14 @@ def test_upsert_keeps_the_column_order(spark):
 
 
 def test_new_checkpoint_on_an_existing_table_loses_no_file(spark, tmp_path):
-    # Made-up landed rows, one file for each stream run.
-    wh = Warehouse.fresh(spark, "test-new-checkpoint")
+    # Made-up landed rows, one file for each stream run; rows without an id are all kept.
     for n in (1, 2):
-        spark.createDataFrame([(n, n)], "id long, landed_at long").write.parquet(str(tmp_path / str(n)))
-        stream = read_landing(spark, str(tmp_path / str(n)), spark.read.parquet(str(tmp_path / str(n))).schema)
-        table = upsert_stream(stream, wh, "silver.things", ["id"], ["landed_at"], f"{wh.root}/checkpoint-{n}")
-    assert sorted(r.id for r in table.collect()) == [1, 2]
+        spark.createDataFrame([(n, n), (None, n)], "id long, landed_at long").coalesce(1).write.parquet(str(tmp_path / str(n)))
+        schema = spark.read.parquet(str(tmp_path / str(n))).schema
+        table = KeyedTable(spark, str(tmp_path / "table"), schema, "id")
+        stream = read_landing(spark, str(tmp_path / str(n)), schema, max_files=1)
+        rows = upsert_stream(stream, table, ["landed_at"], f"{tmp_path}/checkpoint-{n}")
+    assert sorted(((r.id, r.landed_at) for r in rows.collect()), key=repr) == [(1, 1), (2, 2), (None, 1), (None, 2)]
 
 
 def test_filled_table_is_counted_after_its_landing_folder_is_gone(spark, tmp_path):

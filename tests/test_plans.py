@@ -30,7 +30,7 @@ def test_no_python_evaluation(spark, sf001, job):
 
 
 def test_fact_lookups_read_only_key_columns(spark, sf001):
-    silver, customers_dim, products_dim = facts._inputs(spark, sf001)
+    silver, customers_dim, products_dim = facts.gold_inputs(spark, sf001)
     plan = plan_text(facts.fact_rows(facts.valid_orders(silver), customers_dim, products_dim))
     scans = [line for line in plan.split("\n") if "FileScan" in line and "cust_drops" in line]
     assert scans and all("first_name" not in line for line in scans)
