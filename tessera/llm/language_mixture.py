@@ -19,7 +19,6 @@ from tessera.llm.samples import bounded_sample
 from tessera.session import configure, source_path
 
 SLOTS = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
 OUTSIDE = re.compile(r"[\W\d_]+")
 BLOCK = 1 << 20
 
@@ -45,7 +44,8 @@ def train(labelled: DataFrame, most: int = 20_000, smoothing: float = 0.5) -> tu
                 if len(letters) > 2:
                     counts.setdefault(lang, np.zeros(SLOTS, np.int64))
                     counts[lang] += np.bincount(_triples(letters), minlength=SLOTS)
-        yield pd.DataFrame({"lang": list(counts), "counts": [c.tolist() for c in counts.values()]})
+        if counts:
+            yield pd.DataFrame({"lang": list(counts), "counts": [c.tolist() for c in counts.values()]})
 
     rows = bounded_sample(labelled, "doc_id", most).repartition(8).mapInPandas(run, "lang string, counts array<long>").toPandas()
     total = {lang: np.sum(np.stack(c.to_list()), axis=0) + smoothing for lang, c in rows.groupby("lang")["counts"]}
@@ -65,7 +65,7 @@ def _mixture(words: np.ndarray, rounds: int) -> tuple[np.ndarray, float]:
 
 def proportions(text: str | None, model: np.ndarray, rounds: int = 12, penalty: float = 1.0) -> np.ndarray | None:
     """The share of each language in a text, zero outside the chosen set; None without letters."""
-    if not text or not LETTER.search(text) or not len(model):
+    if not text or not any(map(str.isalpha, text)) or not len(model):
         return None
     letters = _letters(text)
     parts = []

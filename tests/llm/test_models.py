@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import language_mixture, ordinal_quality, toxicity
 from tessera.llm.pitman_yor import score_texts
+from tessera.llm.samples import bounded_sample
 
 
 def test_base_scores_are_exact_and_repeated_words_become_likelier(spark):
@@ -47,6 +48,19 @@ def test_languages_of_mixed_and_empty_texts(spark):
     assert all(0 <= r.score <= 1 for r in rows.values())
 
 
+def test_numerals_are_no_letters_and_nothing_may_be_learned_from(spark):
+    docs = spark.createDataFrame([(1, "½ ²", "de"), (2, "und", None), (3, None, None)], "doc_id long, text string, lang string")
+    one = language_mixture.train(docs.where("doc_id = 1").union(spark.createDataFrame([(9, "und auch", "de")], docs.schema)))
+    assert [r.lang_pred for r in language_mixture.language_mixtures(docs, one).orderBy("doc_id").collect()] == ["und", "de", "und"]
+    for nothing in (docs.limit(0), docs.where("doc_id = 3")):
+        assert {r.lang_pred for r in language_mixture.language_mixtures(docs, language_mixture.train(nothing)).collect()} == {"und"}
+    assert language_mixture.language_mixtures(docs.limit(0), one).collect() == []
+
+
+def test_a_sample_of_very_many_rows_is_not_empty(spark):
+    assert 0 < bounded_sample(spark.range(20_000_000), "id", 9).count() < 30
+
+
 def test_held_out_languages(spark, sf01):
     langs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")
     found = language_mixture.document_languages(spark, sf01).where("held_out").join(langs, "doc_id")
