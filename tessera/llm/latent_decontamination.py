@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import repeat
 
 import numpy as np
@@ -49,23 +50,54 @@ class Items:
     least: list[float]  # how many of them a region must hold to be worth a closer look
     longest: int
     anchors: np.ndarray  # by term, -1 for all other words: whether the word anchors an item
-    forms: dict[bytes, set[tuple[int, int]]]  # by anchor: its place in an item, and the item's length
+    forms: dict[int, set[tuple[int, int, int, bytes]]]  # by anchor: its place in an item, the item's length, and the same among its terms
     copies: dict[tuple, list[int]]  # items by all their words
 
 
+def located_terms(words: list[bytes], terms: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """(places, terms) of the words that have a term."""
+    term = np.fromiter(map(terms.get, words, repeat(-1)), np.int32, len(words))
+    place = np.flatnonzero(term != -1).astype(np.int32)
+    return place, term[place]
+
+
+def locate(texts: DataFrame, items: Items) -> DataFrame:
+    """``texts`` with ``found``: the number of words, then places and terms of those that ``items`` know."""
+
+    @F.pandas_udf("binary")
+    def run(texts: pd.Series) -> pd.Series:
+        def found(text: str | None) -> bytes:
+            words = folded_words(text)
+            return np.concatenate([[np.int32(len(words))], *located_terms(words, items.terms)]).astype(np.int32).tobytes()
+
+        return texts.map(found)
+
+    return texts.withColumn("found", run("text"))
+
+
+def _read(found: bytes) -> tuple[int, np.ndarray, np.ndarray]:
+    """(number of words, places, terms) as stored by :func:`locate`."""
+    numbers = np.frombuffer(found, np.int32)
+    half = len(numbers) // 2 + 1
+    return int(numbers[0]), numbers[1:half], numbers[half:]
+
+
 def _items(rows: list, common: set[bytes]) -> Items:
     """Words in ``common`` tell nothing about any item; each item is anchored at the word that fewest others hold."""
     words = [r.words.encode().split() for r in rows]
     spread = Counter(w for ws in words for w in set(ws))
     terms = {w: i for i, w in enumerate(w for w in spread if w not in common)}
-    size, forms, copies = len(terms), {}, {}
+    size, anchored, forms, copies = len(terms), [], {}, {}
     for i, ws in enumerate(words):
         at = min(range(len(ws)), key=lambda k: (ws[k] in common, spread[ws[k]], -len(ws[k])))
-        forms.setdefault(ws[at], set()).add((at, len(ws)))
+        anchored.append(at)
         copies.setdefault(tuple(ws), []).append(i)
         terms.setdefault(ws[at], size - len(terms) - 2)
+    for at, ws in zip(anchored, words):
+        place, term = located_terms(ws, terms)
+        forms.setdefault(terms[ws[at]], set()).add((at, len(ws), int(np.searchsorted(place, at)), term.tobytes()))
     anchors = np.zeros(len(terms) + 1, bool)
-    anchors[[terms[w] for w in forms]] = True
+    anchors[list(forms)] = True
     own = [{terms[w] for w in ws if w not in common} for ws in words]
     return Items([r.key for r in rows], words, [r.answer.encode().split() for r in rows], size, terms, own, [len(t) * LEAST for t in own], max(map(len, words)), anchors, forms, copies)
 
@@ -83,79 +115,109 @@ def common_in_order(item: list[bytes], words: list[bytes]) -> int:
     return len(item) - row.bit_count()
 
 
-def latent_space(texts: DataFrame, items: Items, rank: int, passage: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+def _passages(found: pd.Series, passage: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """(terms that tell something, their passages numbered through all texts, number of passages)."""
+    terms, places, passages = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
+    for length, place, term in map(_read, found):
+        telling = term >= 0
+        terms.append(term[telling])
+        places.append(passages + place[telling] // passage)
+        passages += -(-length // passage)
+    return np.concatenate(terms), np.concatenate(places), passages
+
+
+def _sums(vectors: np.ndarray, term: np.ndarray, starts: np.ndarray, block: int = 32) -> np.ndarray:
+    """The vectors of the terms, summed from each start to the next, as products of small matrices."""
+    ends = np.append(starts[1:], len(term))
+    sums = np.empty((len(starts), vectors.shape[1]), np.float32)
+    for at in range(0, len(starts), block):
+        low, high = starts[at], ends[at : at + block]
+        held = np.repeat(np.arange(len(high)), high - starts[at : at + block])
+        own = np.zeros((len(high), len(held)), np.float32)
+        own[held, np.arange(len(held))] = 1
+        sums[at : at + block] = own @ vectors[term[low : high[-1]]]
+    return sums
+
+
+def latent_space(located: DataFrame, items: Items, rank: int, passage: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
     """(idf, basis): the leading right singular vectors of the TF-IDF matrix of all passages, by a randomised range finder.
 
-    Each task multiplies its passages with a random matrix and the product with
-    the passages again; Spark adds up the results by term.
+    The first pass counts the passages that hold each term. In the second, each
+    task multiplies its weighted passages with a random matrix and the product
+    with the passages again; Spark adds up the results by term.
     """
     size = items.size
     if not size:
         return np.ones(0), np.zeros((0, 1))
-    random = np.random.default_rng(seed).standard_normal((size, rank)).astype(np.float32)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        spread, passages, product = np.zeros(size), 0, np.zeros((size, rank))
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        spread, passages = np.zeros(size), 0
         for b in batches:
-            for at in range(0, len(b), 200):
-                found, where = [], []
-                for text in b["text"].iloc[at : at + 200]:
-                    words = folded_words(text)
-                    term = np.fromiter(map(items.terms.get, words, repeat(-1)), np.int64, len(words))
-                    place = np.flatnonzero(term >= 0)
-                    found.append(term[place])
-                    where.append(passages + place // passage)
-                    passages += -(-len(words) // passage)
-                term, place = np.concatenate(found), np.concatenate(where)
-                if not len(term):
-                    continue
-                spread += np.bincount(np.unique(place * size + term) % size, minlength=size)
-                _, starts, own = np.unique(place, return_index=True, return_inverse=True)
-                mixed = np.add.reduceat(random[term], starts)
-                order = np.argsort(term, kind="stable")
-                terms, first = np.unique(term[order], return_index=True)
-                product[terms] += np.add.reduceat(mixed[own[order]], first)
-        yield pd.DataFrame({"term": np.arange(size), "df": spread, "passages": passages} | {f"z{i}": product[:, i] for i in range(rank)})
+            term, place, more = _passages(b["found"], passage)
+            spread += np.bincount(np.unique(place * size + term) % size, minlength=size)
+            passages += more
+        yield pd.DataFrame({"term": np.arange(size), "df": spread, "passages": passages})
 
-    columns = [f"z{i}" for i in range(rank)]
-    schema = "term long, df double, passages long, " + ", ".join(f"{c} double" for c in columns)
-    added = texts.mapInPandas(run, schema).groupBy("term").agg(*[F.sum(c).alias(c) for c in ("df", "passages", *columns)]).toPandas().sort_values("term")
+    added = located.select("found").mapInPandas(count, "term long, df double, passages long").groupBy("term").agg(F.sum("df").alias("df"), F.sum("passages").alias("passages")).toPandas().sort_values("term")
     if not len(added):
         return np.ones(size), np.eye(size, rank)
     idf = np.log((1 + added["passages"].to_numpy()) / (1 + added["df"].to_numpy())) + 1
-    basis, values, _ = np.linalg.svd(idf[:, None] * added[columns].to_numpy(), full_matrices=False)
+    random = (idf[:, None] * np.random.default_rng(seed).standard_normal((size, rank))).astype(np.float32)
+
+    def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        product = np.zeros((size, rank))
+        for b in batches:
+            term, place, _ = _passages(b["found"], passage)
+            starts = np.flatnonzero(np.diff(place, prepend=-1))
+            bounds = np.append(starts[::32], len(term))  # 32 passages at a time
+            for low, high in zip(bounds, bounds[1:]):
+                terms, own = np.unique(term[low:high], return_inverse=True)
+                held = np.cumsum(np.diff(place[low:high], prepend=place[low]) > 0)
+                counts = np.bincount(held * len(terms) + own, minlength=(held[-1] + 1) * len(terms)).reshape(-1, len(terms)).astype(np.float32)
+                product[terms] += counts.T @ (counts @ random[terms])
+        yield pd.DataFrame({"term": np.arange(size)} | {f"z{i}": product[:, i] for i in range(rank)})
+
+    columns = [f"z{i}" for i in range(rank)]
+    products = located.select("found").mapInPandas(project, "term long, " + ", ".join(f"{c} double" for c in columns))
+    summed = products.groupBy("term").agg(*[F.sum(c).alias(c) for c in columns]).toPandas().sort_values("term")
+    basis, values, _ = np.linalg.svd(idf[:, None] * summed[columns].to_numpy(), full_matrices=False)
     return idf, basis[:, values > 1e-9 * max(values.max(), 1e-300)]
 
 
-def _leaks(words: list[bytes], items: Items, space: np.ndarray, targets: np.ndarray, passage: int, cosine: float, near: float, loose: float) -> list[tuple]:
-    term = np.fromiter(map(items.terms.get, words, repeat(-1)), np.int64, len(words))
-    best = _likely(words, term, items, space, targets, passage, cosine, near, loose)
-    for at in np.flatnonzero(items.anchors[term]).tolist():
-        for before, length in items.forms[words[at]]:
-            begin = at - before
-            for item in items.copies.get(tuple(words[begin : begin + length]), ()) if begin >= 0 else ():
+def _leaks(text: str, found: bytes, items: Items, space: np.ndarray, targets: np.ndarray, passage: int, cosine: float, near: float, loose: float) -> list[tuple]:
+    _, place, term = _read(found)
+    words = cache(lambda: folded_words(text))  # most texts hold nothing that makes their words worth another look
+    telling = term >= 0
+    best = _likely(words, place[telling], term[telling], items, space, targets, passage, cosine, near, loose)
+    for k in np.flatnonzero(items.anchors[term]).tolist():
+        for before, length, index, own in items.forms[int(term[k])]:
+            begin = int(place[k]) - before
+            if begin < 0 or k < index or term[k - index : k - index + len(own) // 4].tobytes() != own:
+                continue
+            for item in items.copies.get(tuple(words()[begin : begin + length]), ()):
                 if best.get(item, (0,))[0] < 1:
                     answer = items.answers[item]
-                    region = words[max(0, begin - passage) : begin + length + passage]
+                    region = words()[max(0, begin - passage) : begin + length + passage]
                     best[item] = (1.0, common_in_order(answer, region) / max(1, len(answer)), None, begin)
     return [(items.ids[i], *found) for i, found in best.items()]
 
 
-def _likely(words: list[bytes], term: np.ndarray, items: Items, space: np.ndarray, targets: np.ndarray, passage: int, cosine: float, near: float, loose: float) -> dict[int, tuple]:
+def _likely(words: Callable[[], list[bytes]], place: np.ndarray, term: np.ndarray, items: Items, space: np.ndarray, targets: np.ndarray,
+            passage: int, cosine: float, near: float, loose: float) -> dict[int, tuple]:
     """The items found near passages that are close to them in the latent space."""
-    place = np.flatnonzero(term >= 0)
     if len(place) < 3:
         return {}
-    half, term = passage // 2, term[place]
+    half = passage // 2
     chunks, starts = np.unique(place // half, return_index=True)
     sums = np.zeros((chunks[-1] + 2, space.shape[1]), np.float32)
-    sums[chunks] = np.add.reduceat(space[term], starts)
+    sums[chunks] = _sums(space, term, starts)
     passages = np.unique(np.concatenate([chunks, chunks + 1]))  # passage n is the halves n - 1 and n
     sums = sums[passages] + np.where(passages[:, None] > 0, sums[passages - 1], 0)
-    likeness = sums @ targets.T
+    likeness = sums @ targets
     best: dict[int, tuple] = {}
     near_by, seen_at = set(), -1
-    for row, item in zip(*map(np.ndarray.tolist, np.nonzero(likeness >= cosine * np.sqrt((sums * sums).sum(1))[:, None]))):
+    close = np.flatnonzero(likeness >= cosine * np.sqrt((sums * sums).sum(1))[:, None])
+    for row, item in zip(*(x.tolist() for x in np.divmod(close, targets.shape[1]))):
         middle = int(passages[row]) * half
         if row != seen_at:
             low, high = np.searchsorted(place, (middle - half - items.longest, middle + half + items.longest))
@@ -164,7 +226,7 @@ def _likely(words: list[bytes], term: np.ndarray, items: Items, space: np.ndarra
             continue
         wanted = items.words[item]
         begin = max(0, middle - half - len(wanted))
-        region = words[begin : middle + half + len(wanted)]
+        region = words()[begin : middle + half + len(wanted)]
         share = common_in_order(wanted, region) / len(wanted)
         if share < loose or share <= best.get(item, (0,))[0]:
             continue
@@ -204,7 +266,9 @@ def benchmark_leaks(
     nothing about any of them. Null or wordless texts match nothing; repeated
     rows are searched once and match each for itself; other columns are ignored.
     Distinct items are searched in groups of at most ``group``, which bounds
-    what each task holds.
+    what each task holds. For each group the texts are read once, and stored
+    with the places of the words it knows. Reworded items are not searched for in
+    texts with fewer than three telling words.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -222,17 +286,20 @@ def benchmark_leaks(
 
     def search(rows: list) -> DataFrame:
         items = _items(rows, widespread)
-        idf, basis = latent_space(texts.select("text"), items, rank, passage)
+        folder = new_run_folder(spark, "located")
+        locate(texts, items).write.parquet(folder)
+        located = spark.read.parquet(folder)
+        idf, basis = latent_space(located, items, rank, passage)
         space = (idf[:, None] * basis).astype(np.float32)
         targets = np.array([sum((space[items.terms[w]] for w in ws if w not in widespread), np.zeros(space.shape[1], np.float32)) for ws in items.words])
-        targets /= np.maximum(np.linalg.norm(targets, axis=1), 1e-12)[:, None]
+        targets = np.ascontiguousarray((targets / np.maximum(np.linalg.norm(targets, axis=1), 1e-12)[:, None]).T)
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for b in batches:
-                found = [(i, *leak) for i, t in zip(b["id"], b["text"]) for leak in _leaks(folded_words(t), items, space, targets, passage, cosine, near, loose)]
+                found = [(i, *leak) for i, t, f in zip(b["id"], b["text"], b["found"]) for leak in _leaks(t, f, items, space, targets, passage, cosine, near, loose)]
                 yield pd.DataFrame(found, columns=[id_col, "key", "words_share", "answer_share", "cosine", "begin"])
 
-        return texts.mapInPandas(run, schema)
+        return located.mapInPandas(run, schema)
 
     found, rows = spark.createDataFrame([], schema), []
     for row in wanted.orderBy("key").toLocalIterator():
