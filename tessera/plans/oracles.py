@@ -90,6 +90,50 @@ SELECT src_file, max(landed_at) AS landed_at, count(*) AS input_rows,
 FROM j GROUP BY src_file"""
 
 
+VALID = "order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL AND quantity > 0 AND total_amount > 0"
+
+
+def _fact_of(files: str) -> str:
+    """The fact over the order files that a statement names."""
+    kept = f"FROM (SELECT * FROM order_drops WHERE src_file IN ({files}))"
+    return _fact().replace(sql("cleaned_orders"), sql("cleaned_orders").replace("FROM order_drops", kept))
+
+
+def fact_orders_by_file() -> str:
+    """The fact of files that passed their gate when they landed, with the keys known by then."""
+    fact = _fact_of(f"SELECT src_file FROM ({file_gates()}) WHERE passed")
+    for key in ("c.DimCustomerKey", "p.DimProductsKey"):
+        fact = fact.replace(key, f"CASE WHEN {key[0]}.create_date <= l.landed_at THEN {key} END AS {key[2:]}", 1)
+    return fact
+
+
+def fact_orders_caught_up() -> str:
+    """The fact of files that passed their gate when they landed or pass it now, with all keys known now."""
+    now = _gate(False) + """
+SELECT src_file FROM j GROUP BY src_file HAVING (count(*) FILTER (WHERE miss_c) + count(*) FILTER (WHERE miss_p)) / (2.0 * count(*)) <= 0.05"""
+    return _fact_of(f"SELECT src_file FROM ({file_gates()}) WHERE passed UNION ({now})")
+
+
+def load_reconciliation() -> str:
+    """Every delivered row by outcome, per order file and per date of the order feed."""
+    return f"""WITH fact AS ({fact_orders_by_file()}), gates AS ({file_gates()}),
+sales AS (SELECT * FROM order_feed WHERE order_date IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_date DESC, last_updated DESC NULLS LAST) = 1),
+rows AS (
+  SELECT 'files' AS flow, src_file AS batch, order_id, NOT coalesce({VALID}, false) AS rejected, NOT passed AS held,
+         order_id NOT IN (SELECT order_id FROM fact) AS missing
+  FROM order_drops JOIN gates USING (src_file)
+  UNION ALL SELECT 'feed', strftime(order_date, '%Y-%m-%d'), order_id, order_date IS NULL, false, order_id NOT IN (SELECT order_id FROM sales) FROM order_feed),
+stored AS (
+  SELECT 'files' AS flow, src_file AS batch, count(*) AS stored FROM fact GROUP BY ALL
+  UNION ALL SELECT 'feed', strftime(order_date, '%Y-%m-%d'), count(*) FROM sales GROUP BY ALL),
+counted AS (
+  SELECT flow, batch, count(*) AS rows, count(*) FILTER (WHERE rejected) AS rejected, count(*) FILTER (WHERE held AND NOT rejected) AS gated,
+         count(DISTINCT order_id) FILTER (WHERE missing) AS missing_orders FROM rows GROUP BY flow, batch)
+SELECT flow, batch, rows, rejected, gated, coalesce(stored, 0) AS stored, rows - rejected - gated - coalesce(stored, 0) AS replaced, missing_orders
+FROM counted LEFT JOIN stored USING (flow, batch)"""
+
+
 def unresolved_report() -> str:
     return _gate(False) + """
 SELECT count(*) AS input_rows, count(*) FILTER (WHERE valid) AS valid_rows,

@@ -283,3 +283,31 @@ def test_filled_table_is_counted_after_its_landing_folder_is_gone(spark, tmp_pat
     expected = [("things", 2, 1), ("others", 0, 0)]
     assert list(map(tuple, run("landing"))) == expected
     assert list(map(tuple, run("gone"))) == expected
+
+
+def test_the_star_fact_resolves_every_sale(spark):
+    wh = Warehouse.fresh(spark, "test-star")
+    # Made-up sales: customer 5 shows two emails, and order 3 has no payment type or country.
+    def sale(order, customer, email, product, payment, country, quantity):
+        return (order, dt.date(2024, 7, order), customer, "n", email, product, "p", "c", quantity, None, payment, country, dt.date(2024, 7, order))
+
+    rows = [sale(1, 5, "a", 6, "Card", "UK", 10), sale(2, 5, "b", 7, "Cash", "DE", 20), sale(3, 4, "c", 6, None, None, 30)]
+    feed.load_sales(wh, spark.createDataFrame(rows, feed.ORDER_FEED))
+    star = feed.write_star(wh, feed.sales_table(wh).read())
+    keys = lambda name, *cols: {tuple(r) for r in star[name].select(*cols).collect()}
+    assert keys("dim_customers", "DimCustomerKey", "customer_id", "customer_email") == {(1, 4, "c"), (2, 5, "a"), (3, 5, "b")}
+    assert keys("dim_payment", "DimPaymentKey", "payment_type") == {(1, None), (2, "Card"), (3, "Cash")}
+    assert keys("dim_sales", "DimSalesKey", "order_id") == {(1, 1), (2, 2), (3, 3)}
+    fact = sorted((r.DimSalesKey, r.DimCustomerKey, r.DimProductKey, r.DimPaymentKey, r.DimCountryKey, r.quantity) for r in star["fact_sales"].collect() if r.DimPaymentKey)
+    assert fact == [(1, 2, 1, 2, 3, 10), (1, 3, 1, 2, 3, 10), (2, 2, 2, 3, 2, 20), (2, 3, 2, 3, 2, 20)]
+    missing = {r.dimension: r.unresolved for r in feed.unresolved_star_keys(star["fact_sales"]).collect()}
+    assert missing == {"customer": 0, "product": 0, "payment": 1, "country": 1, "sales": 0}
+
+
+def test_a_seeded_table_and_a_later_upsert(spark, sf001):
+    first = read_feed(spark, sf001).agg(F.min("order_date")).first()[0]
+    assert {r.order_date for r in feed.seed_sales(spark, sf001).select("order_date").distinct().collect()} == {first}
+    merged, source = feed.upsert_later_rows(spark, sf001), read_feed(spark, sf001)
+    assert merged.select("order_id").distinct().count() == source.select("order_id").distinct().count()
+    late = source.where("order_date >= '2024-10-01'").groupBy("order_id").agg(F.max("order_date").alias("latest"))
+    assert merged.join(late, "order_id").where("order_date <> latest").count() == 0
