@@ -31,7 +31,7 @@ from tessera.session import configure, source_path
 
 # How a byte-level vocabulary splits text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED = 1 << 19  # encoded words, and arcs, that a worker keeps in memory
+REMEMBERED = 1 << 18  # encoded words, and arcs, that a worker keeps in memory
 
 
 def byte_letters() -> dict[str, int]:
