@@ -208,17 +208,16 @@ def _likely(words: Callable[[], list[bytes]], place: np.ndarray, term: np.ndarra
     if len(place) < 3:
         return {}
     half = passage // 2
-    chunks, starts = np.unique(place // half, return_index=True)
-    sums = np.zeros((chunks[-1] + 2, space.shape[1]), np.float32)
-    sums[chunks] = _sums(space, term, starts)
-    passages = np.unique(np.concatenate([chunks, chunks + 1]))  # passage n is the halves n - 1 and n
-    sums = sums[passages] + np.where(passages[:, None] > 0, sums[passages - 1], 0)
+    halves = np.arange(place[-1] // half + 2)
+    parts = _sums(space, term, np.searchsorted(place, halves * half))
+    sums = parts.copy()
+    sums[1:] += parts[:-1]  # passage n is the halves n - 1 and n
     likeness = sums @ targets
     best: dict[int, tuple] = {}
     near_by, seen_at = set(), -1
-    close = np.flatnonzero(likeness >= cosine * np.sqrt((sums * sums).sum(1))[:, None])
+    close = np.flatnonzero(likeness >= np.maximum(cosine * np.sqrt(np.einsum("ij,ij->i", sums, sums)), 1e-9)[:, None])
     for row, item in zip(*(x.tolist() for x in np.divmod(close, targets.shape[1]))):
-        middle = int(passages[row]) * half
+        middle = row * half
         if row != seen_at:
             low, high = np.searchsorted(place, (middle - half - items.longest, middle + half + items.longest))
             near_by, seen_at = set(term[low:high].tolist()), row
