@@ -47,6 +47,11 @@ def fact_orders() -> str:
     return _fact()
 
 
+def restated_months() -> str:
+    """Order months at their close and now."""
+    return sql("restated_months").replace("valid_silver", f"({sql('valid_orders')})")
+
+
 def revenue_by_year() -> str:
     return f"""SELECT year, count(*) AS orders, CAST(sum(quantity) AS BIGINT) AS quantity, sum(total_amount) AS amount
 FROM ({_fact()}) GROUP BY year"""
