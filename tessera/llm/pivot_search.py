@@ -93,25 +93,29 @@ def top_k(
     vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
     factor: int = 256, pivots: int = 16, rings: int = 8, block: int = 512,
 ) -> DataFrame:
-    """(query_id, rank, vec_id, score): the k vectors with the largest inner product for each query, itself left out.
+    """(query_id, rank, vec_id, score): the k rows with the largest inner product for each row of ``queries``, itself left out.
 
     Both tables hold ids and vectors; components become floor(factor * x) and
     scores are exact while they stay below 2**53. Ties go to the lower id.
     Vectors that are null or hold null or non-finite components, and rows with
-    a null id, take no part; shorter vectors are filled up with zeros. Equal
-    vectors are searched once: only their k + 1 lowest ids can be among a
-    result. Other columns are ignored; empty tables give an empty result.
+    a null id, take no part; shorter vectors are filled up with zeros. A repeated
+    row is a row of its own: its copies are found like any other row, and as
+    queries each has its own result. A row with a query's id but another vector
+    is found too. Equal vectors are searched once: only the k + 1 rows with the
+    lowest ids can be among a result. Other columns are ignored; empty tables
+    give an empty result.
     """
     spark = vectors.sparkSession
     folder = new_run_folder(spark, "pivot-search")
-    clean = lambda df: df.select(F.col(id_col).cast("long").alias("id"), scaled(vector_col, factor).alias("vector")).where("id is not null and vector is not null").distinct()
+    clean = lambda df: df.select(F.col(id_col).cast("long").alias("id"), scaled(vector_col, factor).alias("vector")).where("id is not null and vector is not null")
 
     lowest = Window.partitionBy("vector").orderBy("id")
     few = clean(vectors).withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= k + 1)
     square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     few.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")).withColumn("square", square).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    asked = clean(queries).withColumn("square", square)
+    same = clean(queries).groupBy("id", "vector").agg(F.count("*").alias("copies"))
+    asked = same.select(F.monotonically_increasing_id().alias("query"), "id", "vector", "copies", square.alias("square"))
     asked.write.parquet(f"{folder}/queries")
     asked = spark.read.parquet(f"{folder}/queries")
     width, longest = distinct.select("vector", "square").union(asked.select("vector", "square")).agg(F.max(F.size("vector")), F.max("square")).first()
@@ -156,7 +160,7 @@ def top_k(
     def nearest_ring(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             if len(b) and len(known):
-                yield pd.DataFrame({"ring": known[bounds(_matrix(b["vector"], width)).argmin(1)], "ids": b["id"].map(lambda x: [x]), "vector": b["vector"], "limit": -np.inf})
+                yield pd.DataFrame({"ring": known[bounds(_matrix(b["vector"], width)).argmin(1)], "ids": b["query"].map(lambda x: [x]), "vector": b["vector"], "limit": -np.inf})
 
     def other_rings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -167,19 +171,24 @@ def top_k(
                 wanted = bound <= reach[:, None]
                 wanted[np.arange(len(b)), bound.argmin(1)] = False  # searched before
                 query, ring = np.nonzero(wanted)
-                yield pd.DataFrame({"ring": known[ring], "ids": b["id"].iloc[query].map(lambda x: [x]), "vector": b["vector"].iloc[query], "limit": b["kth"].to_numpy()[query]})
+                yield pd.DataFrame({"ring": known[ring], "ids": b["query"].iloc[query].map(lambda x: [x]), "vector": b["vector"].iloc[query], "limit": b["kth"].to_numpy()[query]})
 
     def searched(wanted: DataFrame) -> DataFrame:
         packed = wanted.repartitionByRange(parts, "ring", F.col("ids")[0]).sortWithinPartitions("ring").mapInPandas(_packed("ring", block, width), BLOCKS)
         pairs = packed.select("ring", F.col("ids").alias("queries"), F.col("cells").alias("asked"), "limits").join(blocks.select("ring", "ids", "counts", "cells"), "ring")
         return pairs.drop("ring").mapInPandas(_scores(k + 1, width, longest), "query long, vec_id long, score long")
 
-    _top(searched(asked.select("id", "vector").mapInPandas(nearest_ring, row)), k + 1).write.parquet(f"{folder}/first")
+    _top(searched(asked.select("query", "vector").mapInPandas(nearest_ring, row)), k + 1).write.parquet(f"{folder}/first")
     first = spark.read.parquet(f"{folder}/first")
-    kth = first.where(F.col("rank") == k + 1).select(F.col("query").alias("id"), F.col("score").cast("double").alias("kth"))
-    rest = asked.select("id", "vector").join(kth, "id", "left").withColumn("kth", F.coalesce("kth", F.lit(float("-inf"))))
-    found = first.drop("rank").union(searched(rest.mapInPandas(other_rings, row))).where("query <> vec_id")
-    return _top(found, k).select(F.col("query").alias("query_id"), "rank", "vec_id", "score")
+    kth = first.where(F.col("rank") == k + 1).select("query", F.col("score").cast("double").alias("kth"))
+    rest = asked.select("query", "vector").join(kth, "query", "left").withColumn("kth", F.coalesce("kth", F.lit(float("-inf"))))
+    found = _top(first.drop("rank").union(searched(rest.mapInPandas(other_rings, row))), k + 1).join(asked.drop("vector"), "query")
+    # The query's own row is one with its id and its square as the score; equal rows next to it stay.
+    itself = F.min(F.when((F.col("vec_id") == F.col("id")) & (F.col("score") == F.col("square").cast("long")), F.col("rank"))).over(Window.partitionBy("query"))
+    others = found.withColumn("itself", F.coalesce(itself, F.lit(k + 2))).where("rank <> itself")
+    ranked = others.withColumn("rank", F.col("rank") - (F.col("rank") > F.col("itself")).cast("int")).where(F.col("rank") <= k)
+    each = ranked.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return each.select(F.col("id").alias("query_id"), "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -72,6 +72,20 @@ def test_search_equals_brute_force(spark):
     assert got == expected
 
 
+def test_repeated_rows_and_ids_are_rows_of_their_own(spark):
+    rng = np.random.default_rng(6)
+    rows = [(int(i) % 40, rng.integers(-3, 4, 4).astype(float).tolist()) for i in range(120)]  # three vectors for each id
+    rows += rows[:30] + [(7, [3.0] * 4)] * 9
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = top_k(table, table.where("vec_id % 7 = 0"), factor=1, pivots=4, rings=3, block=16).collect()
+    expected = []
+    for q, (query, x) in enumerate(rows):
+        if query % 7 == 0:
+            order = sorted((-int(np.dot(x, y)), i) for j, (i, y) in enumerate(rows) if j != q)[:5]
+            expected += [(query, n + 1, i, -score) for n, (score, i) in enumerate(order)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_search_with_few_or_no_vectors(spark):
     one = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r.vec_id, r.score) for r in top_k(one, one.where("vec_id = 0")).collect()] == [(0, 1, 256 * 512)]
