@@ -59,14 +59,21 @@ def fit(x: np.ndarray, grade: np.ndarray, grades: int, rounds: int = 400, ridge:
     return p[:d], p[d] + np.concatenate([[0], np.cumsum(np.exp(p[d + 1 :]))])
 
 
-def train(rated: DataFrame, grades: int, most: int = 5000) -> tuple[np.ndarray, np.ndarray]:
-    """The model from about ``most`` rows of doc_id, text and grade (0 up to grades - 1)."""
+def train(docs: DataFrame, ratings: DataFrame, grades: int, most: int = 5000) -> tuple[np.ndarray, np.ndarray]:
+    """The model from the texts of about ``most`` rated documents: doc_id and text, and doc_id and grade (0 up to grades - 1).
+
+    Of rows that share an id, the first text and the lowest grade count. Null
+    ids and grades take no part; without any rating all documents are alike.
+    """
+    rated = ratings.where("doc_id is not null and grade is not null").groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
+    chosen = F.broadcast(bounded_sample(rated, "doc_id", most))  # bounded by ``most``
+    known = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.min("grade").alias("grade"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             yield pd.DataFrame({"x": [features(t).astype(np.float32).tobytes() for t in b["text"]], "grade": b["grade"]})
 
-    rows = rated.select("text", "grade").mapInPandas(run, "x binary, grade int").toPandas()
+    rows = known.select("text", "grade").mapInPandas(run, "x binary, grade int").toPandas()
     x = np.frombuffer(b"".join(map(bytes, rows["x"])), np.float32).reshape(-1, SLOTS + 1)
     return fit(x, rows["grade"].to_numpy(int), grades) if len(x) else (np.zeros(SLOTS + 1), np.arange(grades - 1.0))
 
@@ -74,7 +81,8 @@ def train(rated: DataFrame, grades: int, most: int = 5000) -> tuple[np.ndarray,
 def quality_grades(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with expected_grade and at_least, replacing columns of those names.
 
-    at_least[k] is the probability of a grade above k. Null texts count as empty.
+    at_least[k] is the probability of a grade above k. Null texts count as
+    empty, repeated rows are graded one by one, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -99,7 +107,6 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
     docs = spark.read.parquet(source_path(source_dir, "documents"))
     labels = spark.read.parquet(source_path(source_dir, "labels")).where("quality in (0, 1) and toxic in (0, 1)")
-    rated = bounded_sample(labels, "doc_id", 5000).select("doc_id", F.expr("quality * (2 - toxic)").cast("int").alias("grade"))
-    model = train(docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id"), 3)
+    model = train(docs, labels.select("doc_id", F.expr("quality * (2 - toxic)").alias("grade")), 3)
     graded = quality_grades(docs.select("doc_id", "text"), model)
     return graded.select("doc_id", "expected_grade", F.col("at_least")[0].alias("well_formed"), F.col("at_least")[1].alias("good"), (F.col("at_least")[0] >= 0.5).alias("keep"))

@@ -82,6 +82,27 @@ def test_quality_tells_poor_text_apart(spark, sf01):
     assert np.all(rows["well_formed"] >= rows["good"])
 
 
+def test_quality_of_documents_not_learned_from(spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    model = ordinal_quality.train(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("grade")), 2)
+    rows = ordinal_quality.quality_grades(docs, model).where(held_out).join(labels, "doc_id").toPandas()
+    assert len(rows) > 100 and ((rows["expected_grade"] >= 0.5) == (rows["quality"] == 1)).mean() > 0.93
+
+
+def test_grades_of_odd_rows(spark):
+    rows = [(1, "good words here", "x"), (1, "good words here", "x"), (2, "bad bad bad bad", "x"), (None, None, None), (3, "", "x"), (4, "long text " * 200_000, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, at_least string")
+    ratings = spark.createDataFrame([(1, 1), (1, 1), (2, 0), (None, 1), (3, None)], "doc_id long, grade int")
+    graded = ordinal_quality.quality_grades(docs, ordinal_quality.train(docs, ratings, 2)).collect()
+    assert len(graded) == 6 and all(0 <= r.expected_grade <= 1 and r.at_least == [r.expected_grade] for r in graded)
+    grade = {r.doc_id: r.expected_grade for r in graded}
+    assert grade[1] > 0.5 > grade[2]
+    alike = ordinal_quality.quality_grades(docs, ordinal_quality.train(docs, ratings.limit(0), 2)).collect()
+    assert len({r.expected_grade for r in alike}) == 1
+    assert ordinal_quality.quality_grades(docs.limit(0), ordinal_quality.train(docs.limit(0), ratings, 2)).collect() == []
+
+
 def test_insults_are_found_with_inserted_letters(spark):
     # Made-up texts: the toxic ones hold one of two insults.
     rng = np.random.default_rng(5)
