@@ -194,7 +194,8 @@ def surrogate(key: bytes, kind: str, text: str) -> tuple[str, str]:
         names, i = GROUP[first]
         family = text[len(first) :]
         kept = iter(KEPT.findall(family))
-        respelt = _respelt(key, kind, KEPT.sub("\0", family), CLASSES)
+        # Word by word, so that a surname keeps its surrogate with and without initials or further given names.
+        respelt = re.sub(r"[^ -]+", lambda m: _respelt(key, kind, m[0], CLASSES), KEPT.sub("\0", family))
         return text, names[moved(key, names[0], len(names), i)] + "".join(next(kept) if c == "\0" else c for c in respelt)
     return _redigited(key, kind, text)
 
