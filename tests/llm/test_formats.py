@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import packing, pii_surrogates
 from tessera.llm.prefix_tree import conversation_digests, escape, prefix_tree, read_ranks, unescape
@@ -76,18 +78,63 @@ def test_people_and_phone_numbers_of_many_forms_are_found(kind, mention):
     assert new != mention and re.sub(r"\w", "", new.partition(" ")[2]) == re.sub(r"\w", "", mention.partition(" ")[2])
 
 
+def test_a_surname_keeps_its_surrogate_with_initials_and_further_names():
+    # Made-up people.
+    surnames = {pii_surrogates.surrogate(KEY, "person", p)[1].rpartition(" ")[2] for p in ("Mary Smith", "Mary A. Smith", "John A B Smith", "Mary Ann Smith")}
+    assert len(surnames) == 1 and surnames != {"Smith"}
+    assert len({pii_surrogates.surrogate(KEY, "person", f"Mary {a}. Smith")[1] for a in "ABCDEFGHIJ"}) == 10
+
+
+def test_personal_data_in_repeated_long_and_no_rows(spark):
+    # Made-up person in a text of about two million letters.
+    long = "plain words " * 80_000 + "Mary Smith " + "plain words " * 80_000
+    docs = spark.createDataFrame([(1, "Mary Smith"), (1, "Mary Smith"), (None, long)], "doc_id long, text string")
+    texts = [r.text for r in pii_surrogates.replace_personal_data(docs, KEY).orderBy(F.length("text")).collect()]
+    assert texts[0] == texts[1] != "Mary Smith" and texts[2] == long.replace("Mary Smith", texts[0])
+    assert pii_surrogates.replace_personal_data(docs.limit(0), KEY).collect() == []
+
+
 def test_other_numbers_and_words_are_no_personal_data():
     text = "On 01.02.2024 12:30 or 2024-01-02, 03/04/2024 10 of 1,234,567 (0.123456789) at Apache License, Version 2.0; New York, 1990-2024"
     assert pii_surrogates.entities(text) == []
     assert len(pii_surrogates.GROUP) == sum(map(len, pii_surrogates.NAMES.values()))
 
 
-def test_every_unit_is_packed_once(spark):
-    texts = ["a" * n for n in (0, 1, 99, 100, 101, 250, 1000)] + [None, "é" * 60, "a" * 99]
-    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n int")
+def test_every_text_is_packed_once(spark):
+    texts = ["a" * n for n in (0, 1, 99, 100, 101, 250, 1000)] + [None, "é" * 60, "b" * 399, "b" * 399, "c" * 450, "d" * 450]
+    ids = [*range(9), 5, 5, None, None]  # repeated and missing ids, also of texts longer than any sequence
+    docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in zip(ids, texts)], "doc_id long, text string, content string, n int")
     rows = packing.pack_documents(docs, sizes=(50, 100, 200)).collect()
-    units = sorted((p.doc_id, u) for r in rows for p in r.pieces for u in range(p.begin, p.end))
-    assert units == [(i, u) for i, t in enumerate(texts) for u in range(len((t or "").encode()) + 1)]
+    assert len({r.sequence_id for r in rows}) == len(rows)
+    parts = []
     for r in rows:
-        assert r.used == sum(p.end - p.begin for p in r.pieces) and r.capacity == min(s for s in (50, 100, 200) if s >= r.used)
+        assert r.used == len(r.content) == sum(p.end - p.begin for p in r.pieces) and r.capacity == min(s for s in (50, 100, 200) if s >= r.used)
+        assert r.doc_ids == [p.doc_id for p in r.pieces]
+        at = 0
+        for p in r.pieces:
+            parts.append((p.doc_id, p.begin, bytes(r.content[at : at + p.end - p.begin])))
+            at += p.end - p.begin
+    whole = [(i, (t or "").encode() + packing.END) for i, t in zip(ids, texts)]
+    expected = [(i, at, units[at : at + 200]) for i, units in whole for at in range(0, len(units), 200)]
+    assert sorted(parts, key=repr) == sorted(expected, key=repr)
     assert packing.pack_documents(docs.limit(0)).collect() == []
+
+
+def test_packing_costs_little_more_than_the_best_of_all_partitions():
+    sizes, rng = (50, 100, 200), random.Random(9)
+
+    def partitions(items):
+        if not items:
+            yield []
+            return
+        for rest in partitions(items[1:]):
+            yield [[items[0]], *rest]
+            for i, group in enumerate(rest):
+                yield [*rest[:i], [items[0], *group], *rest[i + 1 :]]
+
+    for _ in range(10):
+        lengths = [rng.randint(1, 200) for _ in range(7)]
+        bins, final = packing.pack_lengths(lengths, sizes)
+        assert sorted(i for b in bins for i in b) == list(range(7)) and all(sum(lengths[i] for i in b) <= n for b, n in zip(bins, final))
+        best = min(sum(packing.cost(min(s for s in sizes if s >= sum(g))) for g in p) for p in partitions(lengths) if max(map(sum, p)) <= 200)
+        assert sum(map(packing.cost, final)) <= 1.25 * best
