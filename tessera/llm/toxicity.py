@@ -170,10 +170,16 @@ def train(labelled: DataFrame, landmarks: int = 600) -> tuple[np.ndarray, float,
     return weights, bias, _logistic(np.array(tops["tops"].to_list()), tops["toxic"].to_numpy(float))
 
 
+def learned(model: tuple[np.ndarray, float, np.ndarray]) -> bool:
+    """Whether the model tells texts apart; with too few labels it gives all the same score."""
+    return bool(model[0].any())
+
+
 def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, float, np.ndarray], text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` with a column toxicity between 0 and 1, replacing one of that name.
 
-    Null and empty texts are scored as texts without any string.
+    Null and empty texts are scored as texts without any string, repeated rows
+    one by one; an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [c for c in docs.columns if c != "toxicity"]
