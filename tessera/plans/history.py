@@ -17,7 +17,7 @@ from tessera.plans.customers import ATTRIBUTES, change_rows
 from tessera.plans.facts import DELIVERY_ORDER, GATE_LIMIT, gold_inputs, load_report, valid_orders
 from tessera.session import configure
 from tessera.sources.landed import CUSTOMER_DROP, read_drops
-from tessera.sources.loads import loaded, pending, queue, record
+from tessera.sources.loads import in_queue, loaded, pending, queue, record
 from tessera.sources.tables import KeyedTable, Warehouse
 
 STORED_VERSIONS = (
@@ -39,30 +39,39 @@ def version_dimension(drops: DataFrame) -> DataFrame:
 def run_type2_load(wh: Warehouse, name: str, drops: DataFrame) -> DataFrame:
     """Load every file that the dimension's log lacks, one at a time in landing order; returns the dimension.
 
-    A file's customers are compared with their current versions in the key
-    ranges they fall into. A changed customer's version is closed and a new one
-    added, numbered by customer id after the highest key so far. Loading a file
-    again finds nothing changed.
+    The changes of the whole queue are worked out in one pass, by comparing each
+    delivery with the customer's one before it, or with the stored current
+    version. New versions are numbered after the highest key so far, by file and
+    then by customer id. Then each file is merged and logged alone: it adds its
+    versions and closes those they replace. Loading a file again finds nothing
+    changed.
     """
-    table = KeyedTable(wh.spark, wh.path(name), T.StructType.fromDDL(STORED_VERSIONS), "customer_id")
+    table = KeyedTable(wh.spark, wh.path(name), T.StructType.fromDDL(STORED_VERSIONS), "CustomerVersionKey", order=("valid_to",))
     log = loaded(wh, name)
     version = 0 if log is None else log.select("src_file").distinct().count()
-    known = F.col("customer_id").isNotNull()
-    waiting = queue(pending(wh, name, drops), F.collect_set(F.when(known, table.range_of())).alias("folders"))
-    top = table.read().agg(F.max("CustomerVersionKey")).first()[0] or 0 if waiting else 0
-    for version, file in enumerate(waiting, start=version):
-        landed = F.timestamp_micros(F.lit(file.landed))
-        told = drops.where((F.col("src_file") == file.src_file) & known).groupBy("customer_id").agg(F.max(F.struct("email", "last_name", "first_name")).alias("told"))
-        stored = table.stored(file.folders)
-        now = stored.where("is_current").select("customer_id", F.struct("email", "last_name", "first_name").alias("now"))
-        changed = told.join(now, "customer_id", "left").where(~F.col("told").eqNullSafe(F.col("now")))
-        added, top = table.numbered(changed.select("customer_id", "told.*"), "CustomerVersionKey", top)
-        added = added.withColumns({"version": F.lit(version).cast("long"), "valid_from": landed, "valid_to": F.lit(None).cast("timestamp"), "is_current": F.lit(True)})
-        closes = F.col("is_current") & F.col("changed").isNotNull()
-        kept = stored.join(changed.select("customer_id", F.lit(True).alias("changed")), "customer_id", "left").withColumns(
-            {"valid_to": F.when(closes, landed).otherwise(F.col("valid_to")), "is_current": F.col("is_current") & ~closes})
-        table.replace(kept.select(*VERSION_COLUMNS).unionByName(added))
-        record(wh, name, [file])
+    rows = pending(wh, name, drops)
+    if waiting := queue(rows):
+        key, details = "CustomerVersionKey", F.struct("email", "last_name", "first_name")
+        landed = wh.spark.createDataFrame([(at, f.landed) for at, f in enumerate(waiting, version)], "place long, landed long")
+        told = in_queue(rows.where("customer_id is not null"), waiting, version).groupBy("place", "from_file", "customer_id").agg(F.max(details).alias("told"))
+        told = told.join(F.broadcast(landed), "place").select(
+            "customer_id", F.col("place").alias("version"), "told", F.timestamp_micros("landed").alias("valid_from"), "from_file", F.lit(None).cast("long").alias(key))
+        now = table.read().where("is_current").select("customer_id", "version", details.alias("told"), "valid_from", F.lit(None).cast("string").alias("from_file"), key)
+        in_turn = Window.partitionBy("customer_id").orderBy(F.col(key).isNull(), "version")
+        before = F.lag(F.struct("told")).over(in_turn)
+        versions = told.unionByName(now).withColumn("changed", before.isNull() | ~F.col("told").eqNullSafe(before["told"])).where("changed")
+        following = lambda c: F.lead(c).over(in_turn)
+        versions = versions.withColumns({"closed_by": following("from_file"), "closed_at": following("valid_from")})
+        top = table.loads().agg(F.max(key)).first()[0] or 0
+        added = assign_keys(versions.where(F.col(key).isNull()).drop(key), ["version", "customer_id"], key, start=top)
+        opened = F.struct("from_file", F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"))
+        closed = F.struct(F.col("closed_by").alias("from_file"), F.col("closed_at").alias("valid_to"), F.lit(False).alias("is_current"))
+        steps = added.unionByName(versions.where(F.col(key).isNotNull())).withColumn("step", F.explode(F.array(opened, closed))).where("step.from_file is not null")
+        staged = wh.write(steps.select(key, "customer_id", "version", *[F.col(f"told.{c}").alias(c) for c in ATTRIBUTES], "valid_from", "step.valid_to", "step.is_current", "step.from_file"),
+                          f"{name}_staged", partition_by=["from_file"])
+        for file in waiting:
+            table.merge(staged.where(F.col("from_file") == file.src_file), ["valid_to"], file.src_file)
+            record(wh, name, [file])
     return table.read()
 
 

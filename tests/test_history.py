@@ -123,3 +123,10 @@ def test_every_row_gets_one_outcome(spark):
     table = spark.createDataFrame([("f1", 1), ("f2", 2)], "batch string, order_id long")
     got = {r.batch: tuple(r)[1:] for r in reconcile(rows, table).collect()}
     assert got == {"f1": (4, 1, 0, 1, 2, 0), "f2": (1, 0, 0, 1, 0, 0), "f3": (2, 1, 1, 0, 0, 2), None: (1, 1, 0, 0, 0, 1)}
+
+
+def test_a_load_of_customer_versions_adds_only_changed_rows(spark):
+    drops, wh = deliveries(spark), Warehouse.fresh(spark, "test-version-rows")
+    history.run_type2_load(wh, "gold.customers", drops)
+    rows = {f: spark.read.parquet(f"{wh.path('gold.customers')}/load={f}").count() for f in ("f1", "f2", "f3", "f4")}
+    assert rows == {"f1": 2, "f2": 2, "f3": 3, "f4": 2}  # new versions and the ones that they close
