@@ -153,3 +153,10 @@ def test_as_of_takes_latest_change_up_to_version(spark):
     changes = spark.createDataFrame([(1, 0, "a"), (1, 2, "b"), (2, 1, "c"), (3, 5, "d")], "k int, version int, v string")
     assert rows(as_of(changes, ["k"], 1), "k", "v") == [(1, "a"), (2, "c")]
     assert rows(as_of(changes, ["k"], 5), "k", "v") == [(1, "b"), (2, "c"), (3, "d")]
+
+
+def test_row_numbers_do_not_gather_a_group_in_one_task(spark):
+    rows = spark.range(100).selectExpr("id", "2025 AS year")
+    numbered = rank_within(rows, ["year"], [F.col("id").desc()], ["id"], "row_number", "n")
+    assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert all(r.n == 100 - r.id for r in numbered.collect())
