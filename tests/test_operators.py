@@ -158,5 +158,10 @@ def test_as_of_takes_latest_change_up_to_version(spark):
 def test_row_numbers_do_not_gather_a_group_in_one_task(spark):
     rows = spark.range(100).selectExpr("id", "2025 AS year")
     numbered = rank_within(rows, ["year"], [F.col("id").desc()], ["id"], "row_number", "n")
-    assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert all(r.n == 100 - r.id for r in numbered.collect())
