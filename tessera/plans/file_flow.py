@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.plans.dimensions import CUSTOMERS, PRODUCTS, run_type1_load
 from tessera.plans.facts import load_fact
 from tessera.plans.silver import refresh_silver
-from tessera.session import configure
+from tessera.session import configure_loads
 from tessera.sources.landed import ENTITIES
 from tessera.sources.tables import Warehouse
 from tessera.streaming.ingest import has_files, ingest_all
@@ -23,7 +23,7 @@ def run_file_flow(spark: SparkSession, landing_root: str, wh: Warehouse, reports
     any file twice. One load time per run: each load is stamped with the latest
     landing time it applies. An entity that has never landed is an empty table.
     """
-    configure(spark)
+    configure_loads(spark)
     reports = reports if reports is not None else {}
     bronze_root = f"{wh.root}/bronze"
     reports["bronze"] = [r.asDict() for r in ingest_all(spark, landing_root, bronze_root, f"{wh.root}/_checkpoints/bronze").collect()]

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import customers, facts, feed, orders
-from tessera.session import configure
+from tessera.session import LOAD_PARTITIONS, configure, configure_loads
 from tessera.sources.landed import read_feed
 
 
@@ -34,3 +35,9 @@ def test_fact_lookups_read_only_key_columns(spark, sf001):
     plan = plan_text(facts.fact_rows(facts.valid_orders(silver), customers_dim, products_dim))
     scans = [line for line in plan.split("\n") if "FileScan" in line and "cust_drops" in line]
     assert scans and all("first_name" not in line for line in scans)
+
+
+def test_loads_shuffle_into_more_parts_than_small_jobs(spark):
+    configure_loads(spark)
+    counts = spark.range(100).groupBy((F.col("id") % 7).alias("k")).count()
+    assert f", {LOAD_PARTITIONS})" in plan_text(counts)
