@@ -150,6 +150,23 @@ def test_missing_keys_are_filled_in(spark):
     assert fact.count() == 20 and fact.where("order_id = 1").first().DimCustomerKey == 2
 
 
+def test_keys_are_filled_in_without_sorting_out_the_latest_deliveries(spark, monkeypatch):
+    # Made-up orders: customer 200 was created after the order landed.
+    data = [(i, 200 if i == 1 else 100, 7, "2025-01-01", 1, 1.0, None, "f1", at(2)) for i in range(1, 21)]
+    silver, (customers, products) = order_rows(spark, data), small_dims(spark)
+    wh, plans, merge = Warehouse.fresh(spark, "test-fill-plan"), [], KeyedTable.merge
+    load_fact_by_file(wh, silver, customers, products)
+
+    def seen(table, batch, *args, **more):
+        plans.append(batch._jdf.queryExecution().optimizedPlan().toString())
+        merge(table, batch, *args, **more)
+
+    monkeypatch.setattr(KeyedTable, "merge", seen)
+    facts = [fact_rows(catch_up_fact(wh, silver, customers, products)[0]) for _ in range(2)]
+    assert len(plans) == 2 and not any("Aggregate" in p for p in plans)
+    assert facts[0] == facts[1] and facts[0][0][:2] == (1, 2)
+
+
 def test_whole_load_gate_raises_and_writes_nothing(spark):
     data = [(i, 100 if i > 3 else 999, 7, "2025-01-01", 1, 1.0, None, "f1", at(1)) for i in range(10)]
     customers, products = small_dims(spark)
