@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Row, functions as F
 
 from tessera.plans import customers, facts, feed, orders
 from tessera.session import LOAD_PARTITIONS, configure, configure_loads
 from tessera.sources.landed import read_feed
+from tessera.sources.loads import in_queue
 
 
 def plan_text(df) -> str:
@@ -41,3 +42,10 @@ def test_loads_shuffle_into_more_parts_than_small_jobs(spark):
     configure_loads(spark)
     counts = spark.range(100).groupBy((F.col("id") % 7).alias("k")).count()
     assert f", {LOAD_PARTITIONS})" in plan_text(counts)
+
+
+def test_queue_places_need_no_python_worker(spark):
+    rows = spark.sql("SELECT 'b' AS src_file, 1 AS n UNION ALL SELECT 'a', 2 UNION ALL SELECT 'c', 3")
+    placed = in_queue(rows, [Row(src_file="a"), Row(src_file="b")], 5)
+    assert {(r.n, r.from_file, r.place) for r in placed.collect()} == {(1, "b", 6), (2, "a", 5)}
+    assert "ExistingRDD" not in plan_text(placed)
