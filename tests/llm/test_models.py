@@ -6,10 +6,11 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tessera.llm import language_mixture, ordinal_quality, toxicity
-from tessera.llm.pitman_yor import score_texts
+from tessera.llm.pitman_yor import score_texts, seat_pairs
 from tessera.llm.samples import bounded_sample
 
 
@@ -29,6 +30,23 @@ def test_base_scores_are_exact_and_repeated_words_become_likelier(spark):
     assert rows[6].score > 4 * rows[5].score
 
 
+def test_words_in_their_usual_order_are_likelier(spark):
+    # Made-up phrases: each word follows the same one every time.
+    phrases = ["red fox runs home", "old man reads books", "my dog eats bread"]
+    texts = [f"{phrases[i % 3]} {phrases[i * 7 % 5 % 3]}" for i in range(60)] + ["old man reads books", "books reads man old"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 60).collect()}
+    assert rows[60].score > rows[61].score + 2 and abs(rows[60].base_score - rows[61].base_score) < 1e-9
+
+
+def test_a_word_leaves_to_all_words_what_its_followers_do_not_take():
+    # words 0 to 2 with 6, 3 and 3 customers; of the pairs after word 0 one is too rare for a place of its own
+    pairs = pd.DataFrame({"pair": [1, 3], "c": [3, 2]})
+    share, left, below = seat_pairs(pairs, np.array([6.0, 3.0, 3.0]), 12, 4)
+    assert np.allclose(left, [1 - share[0], 1 - share[1], 1]) and np.all((share > 0) & (share < 1))
+    assert below[2] == 0 and 0 <= below[1] <= 2 and 0 <= below[0] <= 1
+
+
 def test_scores_without_anything_to_learn(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = score_texts(docs, F.lit(None).cast("boolean")).first()
