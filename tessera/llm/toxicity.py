@@ -80,13 +80,15 @@ def fit_strings(words: list[str], label: np.ndarray, weight: np.ndarray, landmar
         for s, v in _triples(part):
             np.add.at(out, (np.arange(len(part))[:, None], s), v.astype(np.float32))
             norm = norm + (v**2).sum(1)
-        return out / np.sqrt(np.maximum(norm, 1e-9)).astype(np.float32)[:, None]
+        out /= np.sqrt(np.maximum(norm, 1e-9)).astype(np.float32)[:, None]
+        return out
 
     marks = counts([short[i] for i in chosen])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     keep = values > 1e-6 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])
-    root = (marks.T @ root.astype(np.float32)).astype(np.float32)
+    root = marks.T @ root.astype(np.float32)
+    del marks
     x = np.ones((len(short), root.shape[1] + 1), np.float32)
     for i in range(0, len(short), 100):
         x[i : i + 100, :-1] = counts(short[i : i + 100]) @ root
@@ -102,6 +104,25 @@ def fit_strings(words: list[str], label: np.ndarray, weight: np.ndarray, landmar
     return root @ beta[:-1], float(beta[-1])
 
 
+def separate(strings: pd.DataFrame, landmarks: int) -> tuple[np.ndarray, float] | None:
+    """The machine that tells strings of kind ``insult`` from ``other`` ones; None if either is missing.
+
+    After each fit the ``clean`` strings that look most like insults join the others.
+    """
+    insults, against, pool = (strings[strings["kind"] == kind].set_index("word")["all"] for kind in ("insult", "other", "clean"))
+    if not len(insults) or not len(against):
+        return None
+    for _ in range(ROUNDS):
+        words = insults.index.to_list() + against.index.to_list()
+        label = np.repeat([1.0, -1.0], [len(insults), len(against)])
+        weight = np.log1p(np.concatenate([insults, against]).astype(float))
+        weight[label > 0] *= weight[label < 0].sum() / weight[label > 0].sum() / 4
+        weights, bias = fit_strings(words, label, weight, landmarks)
+        worst = pool.iloc[np.argsort(-margins(pool.index.to_list(), weights, bias))[:2000]]
+        against = pd.concat([against, worst.drop(against.index, errors="ignore")])
+    return weights, bias
+
+
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     x = np.hstack([x, np.ones((len(x), 1))])
     w = np.zeros(x.shape[1])
@@ -146,19 +167,19 @@ def train(labelled: DataFrame, landmarks: int = 600) -> tuple[np.ndarray, float,
     counts = learn.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
     ratio = (F.col("bad") / toxic) / ((F.col("all") - F.col("bad") + 0.5) / clean)
     typical = (F.col("bad") >= max(3, 0.008 * toxic)) & (ratio > 8)
-    some = lambda which, n: counts.where(which).orderBy(F.xxhash64("word")).limit(n).toPandas().set_index("word")["all"]
-    insults, against = some(typical, 4000), some(~typical & (F.col("all") >= 2) & (ratio < 3), 6000)
-    pool = some(F.col("bad") == 0, 250_000)  # strings of clean texts only
-    if not len(insults) or not len(against):
+    place = F.xxhash64("word").alias("place")
+    some = lambda kind, which, n: counts.where(which).select(F.lit(kind).alias("kind"), place, "word", "all").orderBy("place").limit(n)
+    strings = some("insult", typical, 4000).union(some("other", ~typical & (F.col("all") >= 2) & (ratio < 3), 6000))
+    strings = strings.union(some("clean", F.col("bad") == 0, 250_000))  # strings of clean texts only
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        found = separate(rows.sort_values("place"), landmarks)
+        return pd.DataFrame([found] if found else [], columns=["weights", "bias"])
+
+    machine = strings.groupBy().applyInPandas(fit, "weights array<float>, bias double").first()  # in a task, as it takes some 300 MB
+    if machine is None:
         return constant
-    for _ in range(ROUNDS):
-        words = insults.index.to_list() + against.index.to_list()
-        label = np.repeat([1.0, -1.0], [len(insults), len(against)])
-        weight = np.log1p(np.concatenate([insults, against]).astype(float))
-        weight[label > 0] *= weight[label < 0].sum() / weight[label > 0].sum() / 4
-        weights, bias = fit_strings(words, label, weight, landmarks)
-        worst = pool.iloc[np.argsort(-margins(pool.index.to_list(), weights, bias))[:2000]]
-        against = pd.concat([against, worst.drop(against.index, errors="ignore")])
+    weights, bias = np.array(machine.weights, np.float32), machine.bias
 
     def highest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

@@ -121,7 +121,8 @@ def test_grades_of_odd_rows(spark):
     assert ordinal_quality.quality_grades(docs.limit(0), ordinal_quality.train(docs.limit(0), ratings, 2)).collect() == []
 
 
-def test_insults_are_found_with_inserted_letters(spark):
+def test_insults_are_found_with_inserted_letters(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_strings", None)  # only tasks fit, which import their own copy
     # Made-up texts: the toxic ones hold one of two insults.
     rng = np.random.default_rng(5)
     word = lambda: "".join(rng.choice(list("aeioulnrst"), rng.integers(2, 8)))
